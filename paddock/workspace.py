@@ -35,6 +35,17 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint()`` writes under the shared root; returns that folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = shared_root(spark) + "/rdd-checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
+
+
 class Workspace:
     """A run folder plus a catalog database for one job run.
 
