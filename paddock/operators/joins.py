@@ -1,8 +1,10 @@
 """Joins against key sets.
 
 Most joins here compare a large table with the distinct keys of another. A key set is broadcast
-only after its size has been checked; beyond the limit the join stays a shuffle join, which adaptive
-execution can still split when one key is hot.
+only when the optimizer's size estimate for it (an upper bound: it ignores how much a DISTINCT or a
+filter removes) is under a limit. The check reads plan statistics and runs no job. Beyond the limit
+the join stays a shuffle join; adaptive execution may still turn it into a broadcast from measured
+shuffle sizes, and splits a hot key across tasks.
 """
 
 from __future__ import annotations
@@ -12,17 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest key set (rows) sent whole to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+#: Largest estimated size (bytes) of a side sent whole to every executor.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate for ``df`` in bytes (no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    Counting stops after ``max_rows + 1`` rows, so the check costs no more than the bound.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def _key_cond(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], null_safe: bool):
@@ -42,7 +45,7 @@ def keyed_join(
     how: str,
     right_on: Sequence[str] | str | None = None,
     null_safe: bool = False,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Semi or anti join of ``left`` against the distinct keys of ``right_keys``.
 
@@ -52,7 +55,7 @@ def keyed_join(
     rk = lk if right_on is None else ([right_on] if isinstance(right_on, str) else list(right_on))
     aliases = [f"__k{i}" for i in range(len(rk))]
     keys = right_keys.select(*[F.col(c).alias(a) for c, a in zip(rk, aliases)]).distinct()
-    keys = broadcast_if_small(keys, max_broadcast_rows)
+    keys = broadcast_if_small(keys, max_broadcast_bytes)
     cond = _key_cond(left, keys, list(zip(lk, aliases)), null_safe)
     return left.join(keys, cond, how)
 

@@ -107,21 +107,23 @@ def load_run_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def approx_distinct_sessions(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Per table: exact rows and HyperLogLog++ estimates of distinct sessions and drivers.
+def approx_distinct_sessions(tables: Mapping[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """Per table: exact rows and HyperLogLog estimates of distinct sessions and drivers.
 
-    The estimates use fixed-size sketches merged across partitions, so the cost does not grow with
-    the number of distinct keys. ``rsd`` is the target relative standard deviation.
+    Each partition builds a fixed-size DataSketches HLL sketch (2^``lg_k`` buckets; 14 gives a
+    relative standard error near 0.8%) and the sketches are merged, so memory and shuffle stay
+    constant however many keys there are.
     """
+    def estimate(col: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
     parts = []
     for name, df in tables.items():
-        drivers = (
-            F.approx_count_distinct("driver_number", rsd) if "driver_number" in df.columns else F.lit(None)
-        )
+        drivers = estimate("driver_number") if "driver_number" in df.columns else F.lit(None)
         parts.append(
             df.agg(
                 F.count(F.lit(1)).alias("rows"),
-                F.approx_count_distinct("session_key", rsd).alias("approx_sessions"),
+                estimate("session_key").alias("approx_sessions"),
                 drivers.cast("bigint").alias("approx_drivers"),
             ).select(F.lit(name).alias("table_name"), "rows", "approx_sessions", "approx_drivers")
         )

@@ -61,3 +61,23 @@ def test_job_matches_reference_sql(spark, folder, name):
         assert sorted((r[:k] for r in got), key=repr) == sorted((r[:k] for r in want), key=repr)
     else:
         assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, folder):
+    path = data_dir(folder)
+    got = {r["table_name"]: r for r in jobs.approx_distinct_sessions(spark, path).collect()}
+    con = duck(path)
+    for table in ("drivers", "laps", "race_control", "weather"):
+        has_driver = table != "weather"
+        rows, sessions, drivers = con.execute(
+            f"SELECT count(*), count(DISTINCT session_key), "
+            f"{'count(DISTINCT driver_number)' if has_driver else 'NULL'} FROM {table}"
+        ).fetchall()[0]
+        r = got[table]
+        assert r["rows"] == rows
+        assert abs(r["approx_sessions"] - sessions) <= 0.05 * sessions
+        if has_driver:
+            assert abs(r["approx_drivers"] - drivers) <= 0.05 * drivers
+        else:
+            assert r["approx_drivers"] is None
