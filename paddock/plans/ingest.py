@@ -46,10 +46,14 @@ LAP_KEY = ("session_key", "driver_number", "lap_number")
 
 @dataclass
 class Batch:
-    """Typed rows to load (with arrival columns where the mode needs them) and rejected rows."""
+    """Typed rows to load (with arrival columns where the mode needs them) and rejected rows.
+
+    ``order`` names the arrival columns of ``rows``: later in that order means arrived later.
+    """
 
     rows: DataFrame
     rejected: DataFrame | None = None
+    order: tuple[str, ...] = ARRIVAL
 
 
 def meetings_batch(landed: DataFrame) -> Batch:
@@ -82,7 +86,7 @@ def weather_batch(landed: DataFrame) -> Batch:
 def new_content(spec: TableSpec, current: DataFrame, batch: Batch, sessions: DataFrame | None = None) -> DataFrame:
     """Full content of ``spec``'s table after loading ``batch`` into ``current``."""
     if spec.name in ("meetings", "sessions"):
-        return upsert_merge(current, batch.rows, spec.primary_key, ARRIVAL)
+        return upsert_merge(current, batch.rows, spec.primary_key, batch.order)
     if spec.name == "laps":
         return current.unionByName(added_rows(spec, current, batch, sessions))
     return current.unionByName(batch.rows.select(*current.columns))
@@ -93,7 +97,7 @@ def added_rows(spec: TableSpec, current: DataFrame, batch: Batch, sessions: Data
     if spec.name == "laps":
         if sessions is None:
             raise ValueError("laps load only laps of known sessions: pass the sessions table")
-        return insert_ignore_rows(current, batch.rows, LAP_KEY, ARRIVAL, sessions, ("session_key", "session_key"))
+        return insert_ignore_rows(current, batch.rows, LAP_KEY, batch.order, sessions, ("session_key", "session_key"))
     return batch.rows.select(*current.columns)
 
 
@@ -110,13 +114,28 @@ def load(ws: Workspace, spec: TableSpec, batch: Batch, sessions: DataFrame | Non
     """Create the table if absent, quarantine rejected rows, then load with the table's mode."""
     create_table(ws, spec.name, spec.ddl)
     if batch.rejected is not None:
-        quarantine(ws, spec.name, batch.rejected)
+        quarantine(ws, spec.name, batch.rejected.select(*spec.column_names))
     current = ws.spark.table(ws.table(spec.name))
     if spec.name in ("meetings", "sessions"):
         return replace_table(ws, spec.name, new_content(spec, current, batch))
     return append_rows(ws, spec.name, added_rows(spec, current, batch, sessions))
 
 
+#: Arrival order of records parsed from a response log: fetch time, request, position in the body.
+RESPONSE_ORDER = ("fetched_at", "request_seq", "pos")
+
+
+def batch_from_records(spec: TableSpec, records: DataFrame) -> Batch:
+    """A batch from typed API records that carry ``RESPONSE_ORDER`` instead of landed arrival columns."""
+    rows = spec.project(records, keep=RESPONSE_ORDER)
+    if spec.name == "race_control":
+        rows = filter_range(rows, "incident_time", ntz(RACE_CONTROL_FROM), ntz(RACE_CONTROL_UNTIL))
+    required = {"meetings": "meeting_key", "sessions": "session_key", "drivers": "driver_number"}.get(spec.name)
+    if required:
+        return Batch(rows.where(F.col(required).isNotNull()), rows.where(F.col(required).isNull()), RESPONSE_ORDER)
+    return Batch(rows, None, RESPONSE_ORDER)
+
+
 def batch_for(spec: TableSpec, landed: DataFrame) -> Batch:
     return {
         "meetings": meetings_batch,

@@ -429,6 +429,33 @@ FIRST_LAPS_OF_KNOWN_SESSIONS_SQL = (
 )
 
 
+#: Endpoints of a fetch round, parents first.
+FETCH_ROUND_ENDPOINTS = ("sessions", "drivers", "race_control", "laps", "weather")
+
+
+def ingest_fetch_round(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Load the latest fetch round from the response log on top of the landed tables.
+
+    The landed meetings and sessions are loaded first as the parent state. Then each endpoint's
+    accepted records are parsed from the stored responses, typed, and loaded with that table's
+    mode, parents first, ordered by fetch time, request and position. Failed responses go to a
+    quarantine table. Returns rows per typed table.
+    """
+    ws = Workspace(spark, "ingest_fetch_round")
+    for table in ("meetings", "sessions"):
+        ingest.load_landed(ws, table, read_landed(spark, landing_dir, table))
+    stored = replace_table(ws, "responses", read_landed(spark, landing_dir, "api_responses"))
+    replace_table(ws, "failed_responses", responses.failed_responses(stored))
+    fetched = stored.select("request_seq", "fetched_at")
+    for endpoint in FETCH_ROUND_ENDPOINTS:
+        spec = SPECS[endpoint]
+        records = responses.typed_records(stored, endpoint, record_schema(endpoint)).join(fetched, "request_seq")
+        parents = spark.table(ws.table("sessions")) if endpoint == "laps" else None
+        ingest.load(ws, spec, ingest.batch_from_records(spec, records), parents)
+    counts = [(t.name, spark.table(ws.table(t.name)).count()) for t in RAW_TABLES]
+    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+
+
 def create_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Create the six raw tables, load meetings, create all six again; counts per table."""
     ws = Workspace(spark, "create_tables")

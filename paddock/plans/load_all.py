@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.landing import read_landed
 from paddock.plans import ingest
@@ -41,10 +42,15 @@ class StepLog:
         return {r["step"]: (r["table_name"], r["location"]) for r in rows}
 
     def record(self, step: str, table: str, location: str) -> None:
+        self.record_many([(step, table, location)])
+
+    def record_many(self, entries: list[tuple[str, str, str]]) -> None:
+        """Append finished steps in one small write (committed all together or not at all)."""
+        if not entries:
+            return
         now = dt.datetime.now(dt.timezone.utc)
-        self.ws.spark.createDataFrame([(step, table, location, now)], _LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.path)
+        rows = [(step, table, location, now) for step, table, location in entries]
+        self.ws.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def _point(ws: Workspace, table: str, location: str) -> None:
@@ -53,6 +59,7 @@ def _point(ws: Workspace, table: str, location: str) -> None:
 
 
 def _create_all(ws: Workspace, log: StepLog, done: dict) -> None:
+    created = []
     for spec in RAW_TABLES:
         name = ws.table(spec.name)
         step = f"create:{spec.name}"
@@ -60,7 +67,8 @@ def _create_all(ws: Workspace, log: StepLog, done: dict) -> None:
             location = done[step][1] if step in done else ws.new_location(spec.name)
             ws.spark.sql(f"CREATE TABLE {name} ({spec.ddl}) USING parquet LOCATION '{location}'")
             if step not in done:
-                log.record(step, spec.name, location)
+                created.append((step, spec.name, location))
+    log.record_many(created)
 
 
 def load_all(spark: SparkSession, landing_dir: str, ws: Workspace | None = None,
@@ -90,5 +98,18 @@ def load_all(spark: SparkSession, landing_dir: str, ws: Workspace | None = None,
         _point(ws, spec.name, location)
         if step == stop_after:
             break
-    counts = [(s, spark.table(ws.table(s)).count()) for s in STEPS]
-    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+    return row_counts(ws, STEPS, "table_name")
+
+
+def row_counts(ws: Workspace, tables, label: str) -> DataFrame:
+    """One row per stored table with its row count, computed in a single job."""
+    parts = [
+        ws.spark.table(ws.table(t)).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(t).alias(label), "row_count"
+        )
+        for t in tables
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

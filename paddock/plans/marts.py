@@ -14,6 +14,7 @@ refresh repeated after a stop adds nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paddock.operators.joins import anti_join_not_in, keyed_join
 from paddock.operators.loads import append_rows, replace_table, table_exists
@@ -53,8 +54,11 @@ def refresh_mart(ws: Workspace, mart: str, staged: DataFrame) -> DataFrame:
 def refresh_marts(ws: Workspace) -> DataFrame:
     """Refresh every mart from its staging view in ``ws``; one row per mart with its row count."""
     spark = ws.spark
-    counts = []
+    parts = []
     for mart, (view, _) in MARTS.items():
-        refresh_mart(ws, mart, spark.table(ws.table(view)))
-        counts.append((mart, spark.table(ws.table(mart_table(mart))).count()))
-    return spark.createDataFrame(counts, "mart STRING, row_count BIGINT")
+        stored = refresh_mart(ws, mart, spark.table(ws.table(view)))
+        parts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(mart).alias("mart"), "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
