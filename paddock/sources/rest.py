@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.urls import build_url
 
-RESPONSE_SCHEMA = "request_seq BIGINT, url STRING, status BIGINT, body STRING"
+RESPONSE_SCHEMA = "request_seq BIGINT, url STRING, status BIGINT, body STRING, fetched_at TIMESTAMP"
 _RETRY_STATUS = {429, 500, 502, 503, 504}
 
 
@@ -75,7 +75,7 @@ def _ship_with_tasks() -> None:
 
 
 def fetch_responses(requests: DataFrame, fetcher=None, partitions: int | None = None) -> DataFrame:
-    """One response row per request, fetched on the executors.
+    """One response row per request, fetched on the executors, with the time it was fetched.
 
     ``requests`` needs ``request_seq`` and ``url``. ``partitions`` bounds concurrency; by default
     the session's parallelism. Each request lands in exactly one partition, so the output does not
@@ -93,6 +93,7 @@ def fetch_responses(requests: DataFrame, fetcher=None, partitions: int | None =
                 "url": pdf["url"],
                 "status": pd.array([a[0] for a in answers], dtype="Int64"),
                 "body": [a[1] for a in answers],
+                "fetched_at": pd.Timestamp.now(tz="UTC"),
             })
 
     reqs = requests.select("request_seq", "url").repartition(n, "request_seq")
