@@ -19,7 +19,7 @@ from paddock.landing import read_landed
 from paddock.operators import quality, responses
 from paddock.operators.aggregates import dedup_rows as _dedup_rows
 from paddock.operators.aggregates import distinct_keys as _distinct_keys
-from paddock.operators.aggregates import latest_per_key, union_batches as _union_batches
+from paddock.operators.aggregates import union_batches as _union_batches
 from paddock.operators.filters import filter_equals as _filter_equals
 from paddock.operators.filters import filter_not_null as _filter_not_null
 from paddock.operators.filters import filter_range, ntz, project_rename as _project_rename

@@ -7,7 +7,6 @@ rows without a driver number or team and then exact duplicates; the rest pass th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from paddock.operators.aggregates import dedup_rows
 from paddock.operators.filters import filter_not_null
@@ -47,7 +46,3 @@ def publish_view(ws: Workspace, view: str) -> DataFrame:
 def publish_staging(ws: Workspace) -> dict[str, DataFrame]:
     """Publish all five staging views."""
     return {v: publish_view(ws, v) for v in STAGING_SQL}
-
-
-def before(df: DataFrame, cutoff_col: str, cutoff) -> DataFrame:
-    return df.where(F.col(cutoff_col) < cutoff)
