@@ -59,8 +59,9 @@ class EchoEndpoint:
 def test_fetch_one_row_per_request_any_partitioning(spark):
     reqs = spark.createDataFrame([(i, f"https://x.test/e?k={i}" + ("&dead" if i == 3 else "")) for i in range(10)],
                                  "request_seq bigint, url string")
-    a = sorted(tuple(r) for r in rest.fetch_responses(reqs, EchoEndpoint(), partitions=1).collect())
-    b = sorted(tuple(r) for r in rest.fetch_responses(reqs, EchoEndpoint(), partitions=7).collect())
+    cols = ["request_seq", "url", "status", "body"]
+    a = sorted(tuple(r) for r in rest.fetch_responses(reqs, EchoEndpoint(), partitions=1).select(cols).collect())
+    b = sorted(tuple(r) for r in rest.fetch_responses(reqs, EchoEndpoint(), partitions=7).select(cols).collect())
     assert a == b and len(a) == 10
     assert [r for r in a if r[0] == 3][0][2:] == (None, None)
 
