@@ -116,7 +116,9 @@ def insert_ignore_rows(
 ) -> DataFrame:
     """Batch rows an insert-ignore adds: first arrival per key, key not stored, parent present.
 
-    Rows with a NULL key part never collide and are all added (when their parent exists).
+    Rows with a NULL key part never collide and are all added (when their parent exists). Before
+    the anti join the stored rows are narrowed to the batch's values of the first key column (a
+    semi join against a small key set), so only stored keys that can collide are shuffled.
     """
     cols = current.columns
     rows = batch.select(*cols, *[c for c in order if c not in cols])
@@ -126,7 +128,8 @@ def insert_ignore_rows(
     for k in key:
         any_null = any_null | F.col(k).isNull()
     keyed = first_per_key(rows.where(~any_null), list(key), order)
-    new = keyed_join(keyed, current, list(key), "left_anti")
+    touched = keyed_join(current.select(*key), keyed, key[0], "left_semi")
+    new = keyed_join(keyed, touched, list(key), "left_anti")
     return new.unionByName(rows.where(any_null)).select(*cols)
 
 
