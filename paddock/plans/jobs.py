@@ -28,6 +28,7 @@ from paddock.operators.joins import anti_join_new_keys as _anti_join_new_keys
 from paddock.operators.joins import left_outer_join as _left_outer_join
 from paddock.operators.loads import append_rows, create_table, replace_table, upsert_rows
 from paddock.plans import ingest, reports, staging
+from paddock.plans.load_all import row_counts
 from paddock.plans.schemas import DRIVERS, LAPS, RACE_CONTROL, RAW_TABLES, SESSIONS, SPECS, record_schema
 from paddock.sources.catalog import register_landed
 from paddock.sources.catalog import source_scan as _source_scan
@@ -452,8 +453,7 @@ def ingest_fetch_round(spark: SparkSession, landing_dir: str) -> DataFrame:
         records = responses.typed_records(stored, endpoint, record_schema(endpoint)).join(fetched, "request_seq")
         parents = spark.table(ws.table("sessions")) if endpoint == "laps" else None
         ingest.load(ws, spec, ingest.batch_from_records(spec, records), parents)
-    counts = [(t.name, spark.table(ws.table(t.name)).count()) for t in RAW_TABLES]
-    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
+    return row_counts(ws, [t.name for t in RAW_TABLES], "table_name")
 
 
 def create_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
