@@ -456,6 +456,42 @@ def ingest_fetch_round(spark: SparkSession, landing_dir: str) -> DataFrame:
     return row_counts(ws, [t.name for t in RAW_TABLES], "table_name")
 
 
+_ACCEPTED_RECORDS = (
+    "SELECT endpoint, unnest(from_json(body::JSON, '[\"json\"]')) AS e FROM api_responses "
+    "WHERE status = 200 AND try(json_type(body::JSON)) = 'ARRAY'"
+)
+
+
+def _field(name: str) -> str:
+    return f"json_extract_string(e, '$.{name}')"
+
+
+FETCH_ROUND_COUNTS_SQL = f"""
+WITH rec AS ({_ACCEPTED_RECORDS}),
+session_keys AS (
+  SELECT session_key AS k FROM sessions WHERE session_key IS NOT NULL
+  UNION SELECT CAST({_field('session_key')} AS BIGINT) FROM rec
+  WHERE endpoint = 'sessions' AND {_field('session_key')} IS NOT NULL
+),
+lap_rows AS (
+  SELECT CAST({_field('session_key')} AS BIGINT) AS s, CAST({_field('driver_number')} AS BIGINT) AS d,
+         CAST({_field('lap_number')} AS BIGINT) AS l
+  FROM rec WHERE endpoint = 'laps'
+    AND CAST({_field('session_key')} AS BIGINT) IN (SELECT k FROM session_keys)
+)
+SELECT 'meetings' AS table_name, count(DISTINCT meeting_key) AS row_count FROM meetings
+UNION ALL SELECT 'sessions', count(*) FROM session_keys
+UNION ALL SELECT 'drivers', count(*) FROM rec WHERE endpoint = 'drivers' AND {_field('driver_number')} IS NOT NULL
+UNION ALL SELECT 'race_control', count(*) FROM rec WHERE endpoint = 'race_control'
+  AND replace(substr({_field('date')}, 1, 19), 'T', ' ') >= '2023-01-01 00:00:00'
+  AND replace(substr({_field('date')}, 1, 19), 'T', ' ') < '2024-12-31 00:00:00'
+UNION ALL SELECT 'laps', (SELECT count(*) FROM (SELECT DISTINCT s, d, l FROM lap_rows
+  WHERE s IS NOT NULL AND d IS NOT NULL AND l IS NOT NULL))
+  + (SELECT count(*) FROM lap_rows WHERE s IS NULL OR d IS NULL OR l IS NULL)
+UNION ALL SELECT 'weather', count(*) FROM rec WHERE endpoint = 'weather'
+"""
+
+
 def create_tables(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Create the six raw tables, load meetings, create all six again; counts per table."""
     ws = Workspace(spark, "create_tables")

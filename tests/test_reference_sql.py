@@ -42,6 +42,7 @@ CASES = {
     "filter_date_range": (jobs.filter_date_range, jobs.MESSAGES_IN_RANGE_SQL),
     "filter_not_null": (jobs.filter_not_null, jobs.DRIVERS_WITH_NUMBER_AND_TEAM_SQL),
     "race_session_keys": (jobs.race_session_keys, jobs.RACE_SESSION_KEYS_SQL),
+    "ingest_fetch_round": (jobs.ingest_fetch_round, jobs.FETCH_ROUND_COUNTS_SQL),
 }
 
 # The latest-row jobs break exact ties arbitrarily; compare them on their keys and counts only.
