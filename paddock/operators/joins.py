@@ -18,14 +18,21 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate for ``df`` in bytes (no job runs)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate for ``df`` in bytes (no job runs); None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except AttributeError:
+        return None
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged."""
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged.
+
+    Without an estimate nothing is forced and Spark's own size-based choice applies.
+    """
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 def _key_cond(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], null_safe: bool):

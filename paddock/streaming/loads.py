@@ -22,7 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from paddock.landing import ARRIVAL
 from paddock.operators import responses
 from paddock.operators.aggregates import first_per_key, latest_per_key
-from paddock.operators.joins import keyed_join
+from paddock.operators.joins import broadcast_if_small, keyed_join
 from paddock.plans.ingest import LAP_KEY
 from paddock.plans.schemas import LAPS, MEETINGS, RACE_CONTROL
 from paddock.streaming.sinks import BatchPartitions, BatchVersions
@@ -87,7 +87,7 @@ def append_race_control_mart_stream(spark: SparkSession, stream: DataFrame, tabl
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = RACE_CONTROL.project(batch, keep=("load_seq",))
         unseen = keyed_join(typed, mart.read(before=batch_id), "session_key", "left_anti", null_safe=True)
-        first_run = unseen.groupBy("session_key").agg(F.min("load_seq").alias("_first"))
+        first_run = broadcast_if_small(unseen.groupBy("session_key").agg(F.min("load_seq").alias("_first")))
         kept = unseen.join(first_run, unseen["session_key"].eqNullSafe(first_run["session_key"])).where(
             F.col("load_seq") == F.col("_first")
         ).select(unseen["*"])
