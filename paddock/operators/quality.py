@@ -40,7 +40,7 @@ def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -
 
 
 def as_of_day(as_of: dt.date | str | None) -> Column:
-    """The reference day of a date check; today when not given."""
+    """The as-of day of a date check; today when not given."""
     if as_of is None:
         return F.current_date()
     return F.lit(str(as_of)).cast("date")

@@ -310,7 +310,7 @@ LAPS_WITHOUT_SESSION_SQL = (
     "(SELECT 1 FROM sessions s WHERE s.session_key = l.session_key)"
 )
 
-#: Reference day of the future-date check in these jobs.
+#: As-of day of the future-date check in these jobs.
 AS_OF = "2025-06-30"
 
 

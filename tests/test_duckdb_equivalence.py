@@ -51,7 +51,7 @@ TIE_TOLERANT = {"ingest_meetings": 1, "ingest_sessions": 1, "ingest_laps": 3}
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_duckdb_statement(spark, folder, name):
     path = data_dir(folder)
     job, sql = CASES[name]
     got = spark_rows(job(spark, path))
