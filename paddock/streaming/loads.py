@@ -2,7 +2,7 @@
 
 Each function starts a query with ``foreachBatch`` and an ``availableNow`` trigger (process what
 has arrived, in micro-batches, then stop), checkpointed under ``checkpoint`` so a restarted run
-resumes after the last committed batch. Sinks are keyed by batch id (see
+resumes after the last committed batch. Sinks are keyed by batch id and never delete (see
 :mod:`paddock.streaming.sinks`), so a batch replayed after a crash changes nothing.
 
 ==========================  =========================================================

@@ -1,19 +1,22 @@
 """Idempotent micro-batch sinks for ``foreachBatch``.
 
 Structured Streaming replays the last micro-batch after a restart when its commit was not recorded.
-These sinks make such a replay harmless by tying every write to its batch id:
-
-* :class:`BatchPartitions` - batch ``b`` writes (overwrites) its own folder ``batch_id=b``; the
-  table is the union of all folders, and "the table before batch ``b``" is the folders with a lower
-  id. A replay rewrites the same folder from the same input.
-* :class:`BatchVersions`   - batch ``b`` writes a complete new version ``v=b`` computed from the
-  latest version below ``b`` (copy on write), for tables that are rewritten rather than appended.
+These sinks make such a replay harmless by tying every write to its batch id, and they never delete
+anything: each attempt at a batch writes a fresh folder ``<batch>/<attempt>``, and readers take,
+per batch, the latest attempt whose write committed (it holds ``_SUCCESS``).
+
+* :class:`BatchPartitions` - batch ``b`` writes the rows it adds; the table is the union of all
+  batches, and "the table before batch ``b``" is the batches with a lower id. A replay computes the
+  same rows again from the same input.
+* :class:`BatchVersions`   - batch ``b`` writes a complete new version computed from the latest
+  version below ``b`` (copy on write), for tables that are rewritten rather than appended.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -22,24 +25,29 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jpath, fs = _fs(spark, path)
-    return fs.exists(jpath)
-
-
-def committed_ids(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Ids of ``<root>/<prefix><id>`` folders whose write committed (holding ``_SUCCESS``)."""
+def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Batch id -> folder of its latest committed attempt, for folders ``<root>/<prefix><id>/<attempt>``."""
     jpath, fs = _fs(spark, root)
     if not fs.exists(jpath):
-        return []
-    ids = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            child = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(child):
-                ids.append(int(name[len(prefix):]))
-    return sorted(ids)
+        return {}
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    found: dict[int, tuple[int, str]] = {}
+    for batch in fs.listStatus(jpath):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith(prefix)):
+            continue
+        batch_id = int(name[len(prefix):])
+        for attempt in fs.listStatus(batch.getPath()):
+            marker = Path(attempt.getPath(), "_SUCCESS")
+            if attempt.isDirectory() and fs.exists(marker):
+                stamp = fs.getFileStatus(marker).getModificationTime()
+                if batch_id not in found or stamp >= found[batch_id][0]:
+                    found[batch_id] = (stamp, attempt.getPath().toString())
+    return {b: path for b, (_, path) in found.items()}
+
+
+def _write_attempt(df: DataFrame, schema: StructType, folder: str) -> None:
+    df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(f"{folder}/{uuid.uuid4().hex}")
 
 
 class BatchPartitions:
@@ -51,15 +59,13 @@ class BatchPartitions:
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        _write_attempt(df, self.schema, f"{self.root}/batch_id={batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
-        ids = committed_ids(self.spark, self.root, "batch_id=")
-        if before is not None:
-            ids = [i for i in ids if i < before]
-        if not ids:
+        attempts = committed_attempts(self.spark, self.root, "batch_id=")
+        paths = [p for b, p in sorted(attempts.items()) if before is None or b < before]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/batch_id={i}" for i in ids]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
@@ -72,16 +78,11 @@ class BatchVersions:
         self.schema = schema
 
     def latest(self, before: int | None = None) -> DataFrame:
-        ids = committed_ids(self.spark, self.root, "v=")
-        if before is not None:
-            ids = [i for i in ids if i < before]
+        attempts = committed_attempts(self.spark, self.root, "v=")
+        ids = [b for b in sorted(attempts) if before is None or b < before]
         if not ids:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={ids[-1]}")
+        return self.spark.read.schema(self.schema).parquet(attempts[ids[-1]])
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-
-
-def with_columns_of(df: DataFrame, schema: StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        _write_attempt(df, self.schema, f"{self.root}/v={batch_id}")
