@@ -630,3 +630,90 @@ REPLAYED_ROWS_SQL = " UNION ALL ".join(
     f"count(*) FILTER (WHERE n > 1) AS duplicated_groups FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL)"
     for t in LANDED_MODEL_TABLES
 )
+
+
+# ---------------------------------------------------------------- more DuckDB statements
+
+_CHECK_COUNTS = " UNION ALL ".join([
+    "SELECT 'not_null' AS check_name, 'sessions' AS table_name, 'session_key' AS column_name, "
+    "count(*) FILTER (WHERE session_key IS NULL) AS violations FROM sessions",
+    "SELECT 'unique', 'meetings', 'meeting_key', (SELECT count(*) FROM (SELECT meeting_key FROM meetings "
+    "WHERE meeting_key IS NOT NULL GROUP BY meeting_key HAVING count(*) > 1))",
+    "SELECT 'not_null', 'meetings', 'meeting_key', count(*) FILTER (WHERE meeting_key IS NULL) FROM meetings",
+    "SELECT 'not_null', 'drivers', 'driver_number', count(*) FILTER (WHERE driver_number IS NULL) FROM drivers",
+    f"SELECT 'relationships', 'laps', 'session_key', (SELECT count(*) FROM ({LAPS_WITHOUT_SESSION_SQL}))",
+    "SELECT 'relationships', 'race_control', 'session_key', (SELECT count(*) FROM race_control r "
+    "WHERE r.session_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sessions s WHERE s.session_key = r.session_key))",
+    "SELECT 'future_dates', 'sessions', 'date_start', "
+    "count(*) FILTER (WHERE CAST(substr(date_start, 1, 10) AS DATE) > DATE '2025-06-30') FROM sessions",
+])
+CHECK_SUITE_SQL = (
+    f"SELECT *, CASE WHEN violations = 0 THEN 'pass' ELSE 'fail' END AS status FROM ({_CHECK_COUNTS})"
+)
+
+_DRIVER_TEXT = ("broadcast_name", "country_code", "first_name", "last_name", "full_name", "headshot_url")
+_REASONS = ", ".join(
+    ["CASE WHEN driver_number IS NULL THEN 'null_driver_number' END",
+     "CASE WHEN length(name_acronym) > 3 THEN 'acronym_too_long' END"]
+    + [f"CASE WHEN length({c}) > 255 THEN 'too_long:{c}' END" for c in _DRIVER_TEXT]
+    + ["CASE WHEN length(team_colour) > 255 THEN 'too_long:team_color' END",
+       "CASE WHEN length(team_name) > 255 THEN 'too_long:team_name' END",
+       "CASE WHEN session_key IS NULL OR session_key NOT IN (SELECT session_key FROM sessions "
+       "WHERE session_key IS NOT NULL) THEN 'no_parent_session' END"]
+)
+DRIVER_RULE_VIOLATIONS_SQL = (
+    "SELECT load_seq, session_key, driver_number, len(reasons) = 0 AS accepted, reasons FROM "
+    f"(SELECT load_seq, session_key, driver_number, list_filter([{_REASONS}], lambda x: x IS NOT NULL) AS reasons "
+    "FROM drivers)"
+)
+
+_LOADED_COUNTS = {
+    "meetings": f"SELECT count(*) FROM ({LATEST_MEETINGS_SQL})",
+    "sessions": f"SELECT count(*) FROM ({LATEST_SESSIONS_SQL})",
+    "drivers": f"SELECT count(*) FROM ({LOADED_DRIVERS_SQL})",
+    "race_control": f"SELECT count(*) FROM ({LOADED_MESSAGES_SQL})",
+    "laps": f"SELECT count(*) FROM ({FIRST_LAPS_OF_KNOWN_SESSIONS_SQL})",
+    "weather": f"SELECT count(*) FROM ({LOADED_WEATHER_SQL})",
+}
+LOADED_TABLE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, ({sql}) AS row_count" for t, sql in _LOADED_COUNTS.items()
+)
+CREATED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({n} AS INTEGER) AS column_count, "
+    f"{'(' + _LOADED_COUNTS['meetings'] + ')' if t == 'meetings' else 'CAST(0 AS BIGINT)'} AS row_count"
+    for t, n in (("meetings", 7), ("sessions", 6), ("drivers", 12), ("race_control", 8), ("laps", 8), ("weather", 8))
+)
+
+_ACCEPTED = "coalesce(status = 200, false) AND coalesce(try(json_type(body::JSON)) = 'ARRAY', false)"
+_REASON = (
+    "CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_status' "
+    "WHEN body IS NULL OR NOT coalesce(try(json_valid(body)), false) THEN 'malformed' "
+    "WHEN try(json_type(body::JSON)) <> 'ARRAY' THEN 'not_array' END"
+)
+GATED_RESPONSES_SQL = (
+    f"SELECT request_seq, endpoint, status, {_ACCEPTED} AS accepted, {_REASON} AS reason FROM api_responses"
+)
+ENDPOINT_LOAD_COUNTS_SQL = f"""
+WITH g AS (
+  SELECT endpoint, url, {_ACCEPTED} AS ok,
+         CASE WHEN {_ACCEPTED} THEN try(json_array_length(body::JSON)) END AS n,
+         nullif(regexp_extract(url, '[?&]session_key=([^&#]*)', 1), '') AS k
+  FROM api_responses
+)
+SELECT endpoint, count(*) AS requests, count(*) FILTER (WHERE ok) AS accepted, count(*) FILTER (WHERE NOT ok) AS failed,
+       count(*) FILTER (WHERE ok AND n = 0) AS empty, coalesce(sum(n) FILTER (WHERE ok), 0) AS records,
+       count(DISTINCT k) AS distinct_keys
+FROM g GROUP BY endpoint
+"""
+
+_RC_TYPES = (("session_key", "BIGINT"), ("meeting_key", "BIGINT"), ("date", "VARCHAR"), ("driver_number", "BIGINT"),
+             ("lap_number", "BIGINT"), ("category", "VARCHAR"), ("flag", "VARCHAR"), ("scope", "VARCHAR"),
+             ("sector", "BIGINT"), ("message", "VARCHAR"))
+MESSAGE_RECORDS_SQL = (
+    "WITH acc AS (SELECT request_seq, body::JSON AS j FROM api_responses WHERE endpoint = 'race_control' "
+    f"AND {_ACCEPTED}), "
+    "el AS (SELECT request_seq, j, unnest(range(CAST(json_array_length(j) AS BIGINT))) AS i FROM acc) "
+    "SELECT request_seq, CAST(i AS INTEGER) AS pos, "
+    + ", ".join(f"TRY_CAST(json_extract_string(j, '$[' || i || '].{f}') AS {t}) AS {f}" for f, t in _RC_TYPES)
+    + " FROM el"
+)

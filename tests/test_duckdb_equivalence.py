@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paddock.plans import jobs
+from paddock.plans.load_all import load_all
 from tests.conftest import data_dir, duck, duck_rows, spark_rows
 
 CASES = {
@@ -43,6 +44,13 @@ CASES = {
     "filter_not_null": (jobs.filter_not_null, jobs.DRIVERS_WITH_NUMBER_AND_TEAM_SQL),
     "race_session_keys": (jobs.race_session_keys, jobs.RACE_SESSION_KEYS_SQL),
     "ingest_fetch_round": (jobs.ingest_fetch_round, jobs.FETCH_ROUND_COUNTS_SQL),
+    "check_suite": (jobs.check_suite, jobs.CHECK_SUITE_SQL),
+    "check_constraints": (jobs.check_constraints, jobs.DRIVER_RULE_VIOLATIONS_SQL),
+    "create_tables": (jobs.create_tables, jobs.CREATED_TABLES_SQL),
+    "load_all": (load_all, jobs.LOADED_TABLE_COUNTS_SQL),
+    "response_gate": (jobs.response_gate, jobs.GATED_RESPONSES_SQL),
+    "load_counts": (jobs.load_counts, jobs.ENDPOINT_LOAD_COUNTS_SQL),
+    "explode_json": (jobs.explode_json, jobs.MESSAGE_RECORDS_SQL),
 }
 
 # The latest-row jobs break exact ties arbitrarily; compare them on their keys and counts only.
