@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from paddock.functions.json import as_array, compact, field, parse_body
+from paddock.functions.json import as_array, field, parse_body
+from paddock.operators.joins import broadcast_if_small
 
 #: Why a response was not accepted.
 REASONS = ("no_response", "http_status", "not_array", "malformed")
@@ -52,16 +53,17 @@ def exploded(responses: DataFrame, keep: Sequence[str] = ("request_seq", "endpoi
 def raw_records(responses: DataFrame, keep: Sequence[str] = ("request_seq", "endpoint")) -> DataFrame:
     """One row per record of an accepted response with ``pos`` and the record's own JSON text.
 
-    The text keeps the record's field order, which VARIANT values do not.
+    The text is compact and keeps the record's field order and number text (``27.0`` stays
+    ``27.0``), which a VARIANT rendering would not.
     """
     g = gate(responses).where(F.col("accepted"))
     return g.select(*keep, F.posexplode(F.from_json("body", "array<string>")).alias("pos", "record"))
 
 
 def records_as_json(responses: DataFrame) -> DataFrame:
-    """request_seq, endpoint, pos, record as compact JSON text."""
-    return exploded(responses).select(
-        "request_seq", "endpoint", F.col("pos").cast("int").alias("pos"), compact("record").alias("record")
+    """request_seq, endpoint, pos, record as compact JSON text with values written as delivered."""
+    return raw_records(responses).select(
+        "request_seq", "endpoint", F.col("pos").cast("int").alias("pos"), "record"
     )
 
 
@@ -78,7 +80,7 @@ def typed_records(responses: DataFrame, endpoint: str, schema: StructType) -> Da
 def nth_record(responses: DataFrame, n: int = 0) -> DataFrame:
     """Record ``n`` (0-based) of every accepted response long enough to have one."""
     g = gate(responses).where(F.col("accepted") & (F.size("records") > n))
-    return g.select("request_seq", "endpoint", compact(F.get(F.col("records"), n)).alias("record"))
+    return g.select("request_seq", "endpoint", F.get(F.from_json("body", "array<string>"), n).alias("record"))
 
 
 def param_value(url_col: str, name: str):
@@ -101,12 +103,16 @@ def load_counts(responses: DataFrame, key_param: str = "session_key") -> DataFra
 
 
 def record_fields(responses: DataFrame) -> DataFrame:
-    """Per (endpoint, field): records having the field (null or not), records, and missing."""
-    ex = exploded(responses).where(F.schema_of_variant("record").startswith("OBJECT"))
-    keys = ex.select("endpoint", "request_seq", "pos", F.explode(F.json_object_keys(compact("record"))).alias("field"))
-    with_field = keys.groupBy("endpoint", "field").agg(F.count(F.lit(1)).alias("records_with_field"))
-    totals = ex.groupBy("endpoint").agg(F.count(F.lit(1)).alias("records"))
-    out = with_field.join(totals, "endpoint")
+    """Per (endpoint, field): records having the field (null or not), records, and missing.
+
+    Only records that are JSON objects count. Field names are read from each record's own text.
+    """
+    keyed = raw_records(responses).withColumn("_keys", F.json_object_keys("record")).where(F.col("_keys").isNotNull())
+    with_field = keyed.select("endpoint", F.explode("_keys").alias("field")).groupBy("endpoint", "field").agg(
+        F.count(F.lit(1)).alias("records_with_field")
+    )
+    totals = keyed.groupBy("endpoint").agg(F.count(F.lit(1)).alias("records"))
+    out = with_field.join(broadcast_if_small(totals), "endpoint")
     return out.select(
         "endpoint", "field", "records_with_field", "records",
         (F.col("records") - F.col("records_with_field")).alias("missing"),

@@ -717,3 +717,26 @@ MESSAGE_RECORDS_SQL = (
     + ", ".join(f"TRY_CAST(json_extract_string(j, '$[' || i || '].{f}') AS {t}) AS {f}" for f, t in _RC_TYPES)
     + " FROM el"
 )
+
+_ACCEPTED_BODIES = (
+    f"SELECT request_seq, endpoint, body::JSON AS j FROM api_responses WHERE {_ACCEPTED}"
+)
+RESPONSE_RECORDS_SQL = (
+    f"WITH acc AS ({_ACCEPTED_BODIES}), "
+    "el AS (SELECT request_seq, endpoint, j, unnest(range(CAST(json_array_length(j) AS BIGINT))) AS i FROM acc) "
+    "SELECT request_seq, endpoint, CAST(i AS INTEGER) AS pos, CAST(json_extract(j, '$[' || i || ']') AS VARCHAR) "
+    "AS record FROM el"
+)
+FIRST_RECORDS_SQL = (
+    f"WITH acc AS ({_ACCEPTED_BODIES}) SELECT request_seq, endpoint, CAST(json_extract(j, '$[0]') AS VARCHAR) "
+    "AS record FROM acc WHERE json_array_length(j) > 0"
+)
+FIELD_FREQUENCIES_SQL = (
+    f"WITH acc AS ({_ACCEPTED_BODIES}), "
+    "el AS (SELECT endpoint, unnest(from_json(j, '[\"json\"]')) AS e FROM acc), "
+    "obj AS (SELECT endpoint, e FROM el WHERE json_type(e) = 'OBJECT'), "
+    "f AS (SELECT endpoint, unnest(json_keys(e)) AS field FROM obj), "
+    "t AS (SELECT endpoint, count(*) AS records FROM obj GROUP BY endpoint) "
+    "SELECT f.endpoint, f.field, count(*) AS records_with_field, t.records, t.records - count(*) AS missing "
+    "FROM f JOIN t ON f.endpoint = t.endpoint GROUP BY f.endpoint, f.field, t.records"
+)

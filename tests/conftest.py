@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 import os
 import tempfile
@@ -62,6 +63,17 @@ def _norm(v):
     return v
 
 
+def canonical_json(rows: list[tuple], index: int) -> list[tuple]:
+    """Rows with JSON text at ``index`` rewritten with sorted keys, so field order does not matter."""
+    out = []
+    for r in rows:
+        r = list(r)
+        if r[index] is not None:
+            r[index] = json.dumps(json.loads(r[index]), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+        out.append(tuple(r))
+    return sorted(out, key=repr)
+
+
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(x) for x in r) for r in rows]
     return sorted(out, key=repr)

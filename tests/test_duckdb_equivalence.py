@@ -6,7 +6,7 @@ import pytest
 
 from paddock.plans import jobs
 from paddock.plans.load_all import load_all
-from tests.conftest import data_dir, duck, duck_rows, spark_rows
+from tests.conftest import canonical_json, data_dir, duck, duck_rows, spark_rows
 
 CASES = {
     "normalize_timestamp": (jobs.normalize_timestamp, jobs.NORMALIZED_TIMES_SQL),
@@ -51,8 +51,14 @@ CASES = {
     "response_gate": (jobs.response_gate, jobs.GATED_RESPONSES_SQL),
     "load_counts": (jobs.load_counts, jobs.ENDPOINT_LOAD_COUNTS_SQL),
     "explode_json": (jobs.explode_json, jobs.MESSAGE_RECORDS_SQL),
+    "ingest_api_responses": (jobs.ingest_api_responses, jobs.RESPONSE_RECORDS_SQL),
+    "nth_record": (jobs.nth_record, jobs.FIRST_RECORDS_SQL),
+    "record_fields": (jobs.record_fields, jobs.FIELD_FREQUENCIES_SQL),
 }
 
+# Jobs whose last column is JSON text with free field order.
+JSON_TEXT = {"ingest_api_responses", "nth_record"}
+
 # The latest-row jobs break exact ties arbitrarily; compare them on their keys and counts only.
 TIE_TOLERANT = {"ingest_meetings": 1, "ingest_sessions": 1, "ingest_laps": 3}
 
@@ -65,6 +71,8 @@ def test_job_matches_duckdb_statement(spark, folder, name):
     got = spark_rows(job(spark, path))
     want = duck_rows(duck(path), sql)
     assert len(got) == len(want)
+    if name in JSON_TEXT:
+        got, want = canonical_json(got, -1), canonical_json(want, -1)
     if name in TIE_TOLERANT:
         k = TIE_TOLERANT[name]
         assert sorted((r[:k] for r in got), key=repr) == sorted((r[:k] for r in want), key=repr)
