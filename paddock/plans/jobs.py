@@ -740,3 +740,15 @@ FIELD_FREQUENCIES_SQL = (
     "SELECT f.endpoint, f.field, count(*) AS records_with_field, t.records, t.records - count(*) AS missing "
     "FROM f JOIN t ON f.endpoint = t.endpoint GROUP BY f.endpoint, f.field, t.records"
 )
+
+_DRIVER_RECORD_FIELDS = (
+    ("meeting_key", "BIGINT"), ("session_key", "BIGINT"), ("driver_number", "BIGINT"), ("broadcast_name", "VARCHAR"),
+    ("full_name", "VARCHAR"), ("name_acronym", "VARCHAR"), ("team_name", "VARCHAR"), ("team_colour", "VARCHAR"),
+    ("first_name", "VARCHAR"), ("last_name", "VARCHAR"), ("headshot_url", "VARCHAR"), ("country_code", "VARCHAR"),
+)
+INFERRED_DRIVER_RECORDS_SQL = (
+    f"WITH acc AS ({_ACCEPTED_BODIES}), "
+    "el AS (SELECT unnest(from_json(j, '[\"json\"]')) AS e FROM acc WHERE endpoint = 'drivers') SELECT "
+    + ", ".join(f"CAST(json_extract_string(e, '$.{f}') AS {t}) AS {f}" for f, t in _DRIVER_RECORD_FIELDS)
+    + " FROM el"
+)

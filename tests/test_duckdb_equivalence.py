@@ -54,6 +54,7 @@ CASES = {
     "ingest_api_responses": (jobs.ingest_api_responses, jobs.RESPONSE_RECORDS_SQL),
     "nth_record": (jobs.nth_record, jobs.FIRST_RECORDS_SQL),
     "record_fields": (jobs.record_fields, jobs.FIELD_FREQUENCIES_SQL),
+    "infer_records": (jobs.infer_records, jobs.INFERRED_DRIVER_RECORDS_SQL),
 }
 
 # Jobs whose last column is JSON text with free field order.
