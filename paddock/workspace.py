@@ -51,15 +51,17 @@ class Workspace:
 
     ``path(name)`` gives folders inside the run folder; ``table(name)`` gives the qualified
     catalog name of a table in the run's database. Nothing outside the run folder is written.
+    A job restarted in a new process reopens its run with ``run_dir`` (and any database name).
     """
 
-    def __init__(self, spark: SparkSession, label: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, label: str, root: str | None = None,
+                 run_dir: str | None = None, database: str | None = None):
         self.spark = spark
         safe = re.sub(r"[^a-z0-9_]", "_", label.lower())
         run_id = uuid.uuid4().hex[:12]
         base = (root or shared_root(spark)).rstrip("/")
-        self.dir = f"{base}/paddock/{safe}-{run_id}"
-        self.database = f"{safe}_{run_id}"
+        self.dir = run_dir.rstrip("/") if run_dir else f"{base}/paddock/{safe}-{run_id}"
+        self.database = database or f"{safe}_{run_id}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.dir}/catalog'")
         self._versions: dict[str, int] = {}
 

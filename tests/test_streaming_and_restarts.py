@@ -80,3 +80,13 @@ def test_full_load_resumes_after_a_stop(spark):
     assert resumed == whole
     again = {r["table_name"]: r["row_count"] for r in load_all(spark, folder, ws).collect()}
     assert again == whole
+
+
+def test_full_load_resumes_in_a_new_process(spark):
+    folder = data_dir("sf0.001")
+    first = Workspace(spark, "resume_process")
+    load_all(spark, folder, first, stop_after="drivers")
+    reopened = Workspace(spark, "resume_process", run_dir=first.dir, database="resume_process_reopened")
+    resumed = {r["table_name"]: r["row_count"] for r in load_all(spark, folder, reopened).collect()}
+    whole = {r["table_name"]: r["row_count"] for r in load_all(spark, folder).collect()}
+    assert resumed == whole
