@@ -89,3 +89,15 @@ def test_plans_stay_in_the_jvm(spark, name):
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF", plan)
     for window in re.findall(r"Window \[.*", plan):
         assert "specifiedwindowframe" not in window.lower() or "partition" in window.lower()
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    hot = [(0, f"h{i}", i) for i in range(300)]
+    rest = [(k, f"v{k}", 1000 + k) for k in range(1, 601)]
+    df = spark.createDataFrame(hot + rest, SCHEMA).repartition(6)
+    picked = latest_per_key(df, ["k"], ["seq"])
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"partial_max", plan), plan
+    assert "Window" not in plan
+    rows = {r["k"]: r["v"] for r in picked.collect()}
+    assert rows[0] == "h299" and len(rows) == 601
