@@ -67,11 +67,15 @@ def records_as_json(responses: DataFrame) -> DataFrame:
     )
 
 
-def typed_records(responses: DataFrame, endpoint: str, schema: StructType) -> DataFrame:
-    """Records of one endpoint typed by ``schema``; absent or null fields give NULL."""
-    ex = exploded(responses.where(F.col("endpoint") == endpoint), keep=("request_seq",))
+def typed_records(responses: DataFrame, endpoint: str, schema: StructType,
+                  keep: Sequence[str] = ("request_seq",)) -> DataFrame:
+    """Records of one endpoint typed by ``schema``; absent or null fields give NULL.
+
+    ``keep`` names response columns carried to every record (the request id first).
+    """
+    ex = exploded(responses.where(F.col("endpoint") == endpoint), keep=tuple(keep))
     return ex.select(
-        "request_seq",
+        *keep,
         F.col("pos").cast("int").alias("pos"),
         *[field("record", f.name, f.dataType.simpleString()).alias(f.name) for f in schema.fields],
     )

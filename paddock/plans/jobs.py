@@ -447,10 +447,9 @@ def ingest_fetch_round(spark: SparkSession, landing_dir: str) -> DataFrame:
         ingest.load_landed(ws, table, read_landed(spark, landing_dir, table))
     stored = replace_table(ws, "responses", read_landed(spark, landing_dir, "api_responses"))
     replace_table(ws, "failed_responses", responses.failed_responses(stored))
-    fetched = stored.select("request_seq", "fetched_at")
     for endpoint in FETCH_ROUND_ENDPOINTS:
         spec = SPECS[endpoint]
-        records = responses.typed_records(stored, endpoint, record_schema(endpoint)).join(fetched, "request_seq")
+        records = responses.typed_records(stored, endpoint, record_schema(endpoint), keep=("request_seq", "fetched_at"))
         parents = spark.table(ws.table("sessions")) if endpoint == "laps" else None
         ingest.load(ws, spec, ingest.batch_from_records(spec, records), parents)
     return row_counts(ws, [t.name for t in RAW_TABLES], "table_name")

@@ -65,8 +65,7 @@ def fetch_and_store(ws: Workspace, name: str, requests: DataFrame, fetcher, part
 
 def _load(ws: Workspace, stored: DataFrame, endpoint: str, parents: DataFrame | None = None) -> None:
     spec = SPECS[endpoint]
-    fetched = stored.select("request_seq", "fetched_at")
-    records = responses.typed_records(stored, endpoint, record_schema(endpoint)).join(fetched, "request_seq")
+    records = responses.typed_records(stored, endpoint, record_schema(endpoint), keep=("request_seq", "fetched_at"))
     ingest.load(ws, spec, ingest.batch_from_records(spec, records), parents)
 
 
