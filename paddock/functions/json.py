@@ -26,9 +26,3 @@ def field(variant: Column | str, name: str, dtype: str) -> Column:
     """A record field as ``dtype``; absent, null or unconvertible values give NULL."""
     v = F.col(variant) if isinstance(variant, str) else variant
     return F.try_variant_get(v, f"$.{name}", dtype)
-
-
-def compact(variant: Column | str) -> Column:
-    """Compact JSON text of a VARIANT, escapes decoded."""
-    v = F.col(variant) if isinstance(variant, str) else variant
-    return F.to_json(v)

@@ -73,11 +73,6 @@ def anti_join_new_keys(left: DataFrame, right: DataFrame, key: str, right_key: s
     return keyed_join(left, right, key, "left_anti", right_key, null_safe)
 
 
-def semi_join_keys(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
-    """Left rows whose key has an equal on the right (the parent exists)."""
-    return keyed_join(left, right, key, "left_semi", right_key)
-
-
 def anti_join_not_in(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None) -> DataFrame:
     """SQL ``key NOT IN (SELECT right_key FROM right)`` with its NULL rules.
 
