@@ -11,9 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from paddock.functions.json import as_array, field, parse_body
+from paddock.functions.json import as_array, parse_body
 from paddock.operators.joins import broadcast_if_small
 
 #: Why a response was not accepted.
@@ -71,14 +71,13 @@ def typed_records(responses: DataFrame, endpoint: str, schema: StructType,
                   keep: Sequence[str] = ("request_seq",)) -> DataFrame:
     """Records of one endpoint typed by ``schema``; absent or null fields give NULL.
 
-    ``keep`` names response columns carried to every record (the request id first).
+    Accepted bodies are parsed straight into the declared types (a streaming JSON parse), which is
+    several times faster than reading each field out of a VARIANT. ``keep`` names response columns
+    carried to every record (the request id first).
     """
-    ex = exploded(responses.where(F.col("endpoint") == endpoint), keep=tuple(keep))
-    return ex.select(
-        *keep,
-        F.col("pos").cast("int").alias("pos"),
-        *[field("record", f.name, f.dataType.simpleString()).alias(f.name) for f in schema.fields],
-    )
+    g = gate(responses.where(F.col("endpoint") == endpoint)).where(F.col("accepted"))
+    ex = g.select(*keep, F.posexplode(F.from_json("body", ArrayType(schema))).alias("pos", "_r"))
+    return ex.select(*keep, F.col("pos").cast("int").alias("pos"), *[F.col("_r")[f.name].alias(f.name) for f in schema.fields])
 
 
 def nth_record(responses: DataFrame, n: int = 0) -> DataFrame:

@@ -4,8 +4,8 @@ The requests are a Spark plan of their own: one ``meetings`` and one ``sessions`
 season; then, from the loaded sessions, one ``drivers``, ``laps`` and ``weather`` request per
 session; and ``race_control`` paged by calendar month over each season, so no answer holds a whole
 season. Requests are fetched on the executors (bounded concurrency, timeouts, retries and pauses
-come from the fetcher), the answers are stored once, and each table is loaded from the stored
-answers with its load mode, parents first. Nothing is collected to the driver.
+come from the fetcher), the answers are stored once, each endpoint's records are parsed once into
+a stored table, and each table is loaded from those with its load mode, parents first. Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -65,7 +65,8 @@ def fetch_and_store(ws: Workspace, name: str, requests: DataFrame, fetcher, part
 
 def _load(ws: Workspace, stored: DataFrame, endpoint: str, parents: DataFrame | None = None) -> None:
     spec = SPECS[endpoint]
-    records = responses.typed_records(stored, endpoint, record_schema(endpoint), keep=("request_seq", "fetched_at"))
+    parsed = responses.typed_records(stored, endpoint, record_schema(endpoint), keep=("request_seq", "fetched_at"))
+    records = replace_table(ws, f"{endpoint}_records", parsed)
     ingest.load(ws, spec, ingest.batch_from_records(spec, records), parents)
 
 
