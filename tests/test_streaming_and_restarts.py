@@ -90,3 +90,15 @@ def test_full_load_resumes_in_a_new_process(spark):
     resumed = {r["table_name"]: r["row_count"] for r in load_all(spark, folder, reopened).collect()}
     whole = {r["table_name"]: r["row_count"] for r in load_all(spark, folder).collect()}
     assert resumed == whole
+
+
+def test_upsert_stream_ignores_batch_sizes(spark):
+    folder = data_dir("odd")
+    landed = read_landed(spark, folder, "meetings")
+    results = []
+    for chunks in (1, 4):
+        ws = Workspace(spark, f"stream_sizes_{chunks}")
+        _chunks(landed, "load_seq", ws.path("in"), chunks)
+        stream = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", 1).parquet(ws.path("in"))
+        results.append(_rows(stream_loads.upsert_meetings_stream(spark, stream, ws.path("t"), ws.path("ck"))))
+    assert results[0] == results[1] and len(results[0]) > 0
