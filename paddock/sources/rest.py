@@ -31,21 +31,30 @@ _RETRY_STATUS = {429, 500, 502, 503, 504}
 
 
 class HttpFetcher:
-    """HTTP GET with a per-request timeout, bounded retries and a minimum pause between calls."""
+    """HTTP GET with a per-request timeout, bounded retries and a minimum pause between calls.
+
+    Retries follow 429 and 5xx answers and connection failures, waiting ``backoff * 2**n``
+    seconds, or what the server asks for in ``Retry-After`` (at most ``max_wait``).
+    """
 
     def __init__(self, timeout: float = 30.0, retries: int = 3, backoff: float = 1.0, pause: float = 0.0,
-                 headers: dict | None = None):
+                 max_wait: float = 60.0, headers: dict | None = None):
         self.timeout = timeout
         self.retries = retries
         self.backoff = backoff
         self.pause = pause
+        self.max_wait = max_wait
         self.headers = headers or {"Accept": "application/json"}
 
+    def _wait(self, attempt: int, retry_after: str | None) -> float:
+        if retry_after and retry_after.strip().isdigit():
+            return min(float(retry_after), self.max_wait)
+        return min(self.backoff * 2 ** attempt, self.max_wait)
+
     def fetch(self, url: str) -> tuple[int | None, str | None]:
         status, body = None, None
         for attempt in range(self.retries + 1):
-            if attempt:
-                time.sleep(self.backoff * 2 ** (attempt - 1))
+            retry_after = None
             try:
                 req = urllib.request.Request(url, headers=self.headers)
                 with urllib.request.urlopen(req, timeout=self.timeout) as resp:
@@ -54,8 +63,11 @@ class HttpFetcher:
                 status, body = err.code, err.read().decode("utf-8", errors="replace")
                 if err.code not in _RETRY_STATUS:
                     return status, body
+                retry_after = err.headers.get("Retry-After") if err.headers else None
             except (urllib.error.URLError, TimeoutError, OSError):
                 status, body = None, None
+            if attempt < self.retries:
+                time.sleep(self._wait(attempt, retry_after))
         return status, body
 
     def fetch_many(self, urls: Sequence[str]) -> list[tuple[int | None, str | None]]:
