@@ -87,8 +87,7 @@ def test_plans_stay_in_the_jvm(spark, name):
     df = getattr(jobs, name)(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF", plan)
-    for window in re.findall(r"Window \[.*", plan):
-        assert "specifiedwindowframe" not in window.lower() or "partition" in window.lower()
+    assert not re.search(r"\bWindow\b", plan), "a window would sort whole key groups in one task"
 
 
 def test_hot_key_is_combined_before_the_shuffle(spark):
