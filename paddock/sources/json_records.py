@@ -24,9 +24,9 @@ def _leaf_types(object_schema: str) -> dict[str, str]:
     out, depth, start = {}, 0, 0
     parts = []
     for i, ch in enumerate(inner):
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         elif ch == "," and depth == 0:
             parts.append(inner[start:i])
