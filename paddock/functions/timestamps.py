@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date, a 'T' or blank, then hours:minutes:seconds; everything after (fraction, offset) is ignored.
-_WALL_CLOCK = r"^\s*(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})"
+# Date, then optionally a 'T' or blank with hours:minutes and optionally :seconds; everything after
+# (fraction, offset) is ignored. Missing seconds read as :00, a date alone as midnight.
+_WALL_CLOCK = r"^\s*(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2})(:\d{2})?)?(?:[.,]\d+)?(?:Z|[+-]\d{2}(?::?\d{2})?)?\s*$"
 _DAY = r"^\s*(\d{4}-\d{2}-\d{2})"
 
 
@@ -24,7 +25,14 @@ def _col(c: Column | str) -> Column:
 def normalize_timestamp(c: Column | str) -> Column:
     """ISO-8601 text -> TIMESTAMP_NTZ of its local time, whole seconds. NULL or unparseable -> NULL."""
     text = _col(c)
-    wall = F.concat_ws(" ", F.regexp_extract(text, _WALL_CLOCK, 1), F.regexp_extract(text, _WALL_CLOCK, 2))
+    hm = F.regexp_extract(text, _WALL_CLOCK, 2)
+    sec = F.regexp_extract(text, _WALL_CLOCK, 3)
+    wall = F.concat(
+        F.regexp_extract(text, _WALL_CLOCK, 1),
+        F.lit(" "),
+        F.when(hm == "", F.lit("00:00")).otherwise(hm),
+        F.when(sec == "", F.lit(":00")).otherwise(sec),
+    )
     return F.when(text.rlike(_WALL_CLOCK), wall).try_cast("timestamp_ntz")
 
 

@@ -72,3 +72,14 @@ def test_equals_and_not_null(spark):
     assert filter_equals(df, {}).count() == 4
     assert sorted(r[0] for r in filter_not_null(df, ["k", "t"]).collect()) == [1, 2]
     assert filter_not_null(df.withColumn("n", F.lit(float("nan"))), ["n"]).count() == 4
+
+
+def test_normalize_reads_short_forms(spark):
+    df = spark.createDataFrame(
+        [("2023-03-05T18:00+03:00",), ("2023-03-05",), ("2023-03-05 18:00:07Z",), ("2023-03-05T18:00:07,5-0400",),
+         (" 2023-03-05T18:00:07 ",), ("2023-03-05T18:00:07 trailing",)],
+        "s string",
+    )
+    got = [r[0] for r in df.select(normalize_timestamp("s")).collect()]
+    assert got == [dt.datetime(2023, 3, 5, 18, 0), dt.datetime(2023, 3, 5), dt.datetime(2023, 3, 5, 18, 0, 7),
+                   dt.datetime(2023, 3, 5, 18, 0, 7), dt.datetime(2023, 3, 5, 18, 0, 7), None]
