@@ -1,8 +1,9 @@
 """Run one job from the command line: ``python -m paddock JOB LANDING_DIR [--show N]``.
 
 JOB is any job of :mod:`paddock.plans.jobs` or ``load_all``; LANDING_DIR holds the landed tables
-as ``<table>.parquet``. The session comes from ``spark-submit`` settings when present, otherwise a
-local one is started. Use ``--list`` to see the jobs.
+as ``<table>.parquet``. Under ``spark-submit paddock/__main__.py JOB LANDING_DIR`` the submitted
+settings (master, ``spark.checkpoint.dir``, ...) are used; run plainly, a local session is started.
+Use ``--list`` to see the jobs.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from paddock.plans import jobs
@@ -42,7 +44,10 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in table or not args.landing_dir:
         parser.error(f"unknown job {args.job!r} or missing LANDING_DIR (see --list)")
-    spark = SparkSession.getActiveSession() or local_session()
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        submitted = SparkConf().contains("spark.master")
+        spark = SparkSession.builder.getOrCreate() if submitted else local_session()
     df = table[args.job](spark, args.landing_dir)
     if args.show:
         df.show(args.show, truncate=False)
