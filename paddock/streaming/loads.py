@@ -80,17 +80,25 @@ def insert_ignore_laps_stream(spark: SparkSession, stream: DataFrame, sessions:
 def append_race_control_mart_stream(spark: SparkSession, stream: DataFrame, table_root: str,
                                     checkpoint: str) -> DataFrame:
     """Append messages of sessions the mart has not seen; a session keeps only the rows of the first
-    load run that delivered it. Returns the mart."""
+    load run that delivered it. Returns the mart.
+
+    The mart stores each row's load run, so a run whose rows arrive split over two micro-batches is
+    still taken whole: a known session admits further rows of its first run and nothing else.
+    """
     schema = StructType(RACE_CONTROL.schema.fields + [StructField("load_seq", LongType())])
     mart = BatchPartitions(spark, table_root, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = RACE_CONTROL.project(batch, keep=("load_seq",))
-        unseen = keyed_join(typed, mart.read(before=batch_id), "session_key", "left_anti", null_safe=True)
-        first_run = broadcast_if_small(unseen.groupBy("session_key").agg(F.min("load_seq").alias("_first")))
-        kept = unseen.join(first_run, unseen["session_key"].eqNullSafe(first_run["session_key"])).where(
+        stored_first = mart.read(before=batch_id).groupBy("session_key").agg(F.min("load_seq").alias("_stored"))
+        batch_first = typed.groupBy("session_key").agg(F.min("load_seq").alias("_batch"))
+        firsts = batch_first.join(stored_first, batch_first["session_key"].eqNullSafe(stored_first["session_key"]),
+                                  "left").select(batch_first["session_key"].alias("_sk"),
+                                                 F.coalesce("_stored", "_batch").alias("_first"))
+        firsts = broadcast_if_small(firsts)
+        kept = typed.join(firsts, typed["session_key"].eqNullSafe(firsts["_sk"])).where(
             F.col("load_seq") == F.col("_first")
-        ).select(unseen["*"])
+        ).select(*schema.fieldNames())
         mart.write(kept, batch_id)
 
     _run(stream, handle, checkpoint, "append_race_control_mart")

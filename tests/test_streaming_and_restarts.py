@@ -102,3 +102,18 @@ def test_upsert_stream_ignores_batch_sizes(spark):
         stream = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", 1).parquet(ws.path("in"))
         results.append(_rows(stream_loads.upsert_meetings_stream(spark, stream, ws.path("t"), ws.path("ck"))))
     assert results[0] == results[1] and len(results[0]) > 0
+
+
+def test_race_control_mart_takes_a_run_split_over_batches(spark):
+    folder = data_dir("odd")
+    landed = read_landed(spark, folder, "race_control")
+    ws = Workspace(spark, "split_runs")
+    # Cut by row order inside the load_seq ordering, so a load run may fall in two files.
+    ranked = landed.withColumn("_b", F.ntile(5).over(Window.orderBy("load_seq", "date", "message")))
+    for i in range(1, 6):
+        ranked.where(F.col("_b") == i).drop("_b").coalesce(1).write.mode("append").parquet(ws.path("in"))
+    stream = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", 1).parquet(ws.path("in"))
+    got = stream_loads.append_race_control_mart_stream(spark, stream, ws.path("mart"), ws.path("ck"))
+    first = landed.groupBy("session_key").agg(F.min("load_seq").alias("first"))
+    want = landed.join(first, "session_key").where(F.col("load_seq") == F.col("first")).count()
+    assert got.count() == want
