@@ -23,8 +23,18 @@ def _col(c: Column | str) -> Column:
 
 
 def normalize_timestamp(c: Column | str) -> Column:
-    """ISO-8601 text -> TIMESTAMP_NTZ of its local time, whole seconds. NULL or unparseable -> NULL."""
+    """ISO-8601 text -> TIMESTAMP_NTZ of its local time, whole seconds. NULL or unparseable -> NULL.
+
+    The common forms take one regex (drop the fraction) and Spark's own TIMESTAMP_NTZ cast, which
+    ignores a UTC offset. Only text the cast rejects (times without seconds) goes through the
+    slower pattern match; ``coalesce`` evaluates it for those rows only.
+    """
     text = _col(c)
+    fast = F.regexp_replace(text, r"[.,][0-9]+", "").try_cast("timestamp_ntz")
+    return F.coalesce(fast, _wall_clock(text))
+
+
+def _wall_clock(text: Column) -> Column:
     hm = F.regexp_extract(text, _WALL_CLOCK, 2)
     sec = F.regexp_extract(text, _WALL_CLOCK, 3)
     wall = F.concat(
