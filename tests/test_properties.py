@@ -100,3 +100,29 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     assert "Window" not in plan
     rows = {r["k"]: r["v"] for r in picked.collect()}
     assert rows[0] == "h299" and len(rows) == 601
+
+
+def test_large_key_sets_stay_shuffle_joins(spark):
+    from paddock.operators.joins import keyed_join
+    from paddock.workspace import Workspace
+
+    ws = Workspace(spark, "broadcast_check")
+    spark.createDataFrame([(i, i % 7) for i in range(200)], "k bigint, v bigint").write.parquet(ws.path("left"))
+    spark.createDataFrame([(i,) for i in range(0, 200, 3)], "k bigint").write.parquet(ws.path("right"))
+    left, right = spark.read.parquet(ws.path("left")), spark.read.parquet(ws.path("right"))
+    unknown = keyed_join(left, spark.createDataFrame([(0,)], "k bigint"), "k", "left_anti")
+    assert "broadcast" not in unknown._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "broadcast" in keyed_join(left, right, "k", "left_anti")._jdf.queryExecution().optimizedPlan().toString().lower()
+    small = keyed_join(left, right, "k", "left_anti")
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        large = keyed_join(left, right, "k", "left_anti", max_broadcast_bytes=0)
+        plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+        assert large.count() == small.count() == 133
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
