@@ -28,12 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == before or not now[0]:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
         before = now
-        both = edges.union(edges.select("b", "a"))
+        both = edges.select(F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = small.union(least).distinct()
+        hung = large.join(least, "a").select(F.inline(F.expr("array(struct(a, low AS b), struct(b AS a, low AS b))")))
+        edges = hung.where("a != b").distinct()
 
 
 def deal_pairs(members: DataFrame, group: list[str], id_col: str, size: int) -> DataFrame:

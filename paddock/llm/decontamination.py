@@ -51,11 +51,17 @@ def word_code(chunk: str) -> int:
     return (xxhash.xxh64_intdigest(word) >> 5 << 4 | kind | name | stop) or 16
 
 
-def windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of the template of every window of ``size`` words, and which words are placeholders.
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spreads differences over all bits, since only the first ones are looked up in the bitmap."""
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ (hashes >> np.uint64(32))
 
-    A capital letter marks a name unless it begins a sentence. A window that is mostly placeholders says
-    too little, so it is compared word by word instead.
+
+def windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words and of the template of every window of ``size`` words, and the kinds of placeholders.
+
+    A capital letter marks a name unless it begins a sentence. A window without placeholders has no template
+    beside its words (0), nor has one that is mostly placeholders, as that says too little.
     """
     kind = codes & 3
     starts = np.concatenate([[True], (codes[:-1] & STOP) > 0])
@@ -69,17 +75,14 @@ def windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         hashes += template[part] * FACTORS[k]
         plain += words[part] * FACTORS[k]
         slots += kind[part] > 0
-    wordy = 2 * slots > size
-    hashes = np.where(wordy, plain, hashes)
-    hashes ^= hashes >> np.uint64(32)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
-    return hashes ^ (hashes >> np.uint64(32)), kind
+    return mixed(plain), np.where((slots > 0) & (2 * slots <= size), mixed(hashes), np.uint64(0)), kind
 
 
 def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, known: bytes | None = None) -> DataFrame:
-    """Windows of every whole text as (id, key, slots): the template's hash and the values of its placeholders.
+    """Windows of every whole text as (id, nth, key, slots).
 
-    ``known`` is a bitmap of key beginnings: only windows found in it are returned.
+    Each window has a key for its words, with NULL ``slots``, and one for its template, with the values of
+    the placeholders. ``known`` is a bitmap of key beginnings: only windows found in it are returned.
     """
     shared = texts.sparkSession.sparkContext.broadcast(known)  # 2 MB whatever it was made from
     id_type = texts.schema[id_col].dataType.simpleString()
@@ -95,20 +98,22 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, kn
                 full = np.flatnonzero(codes)
                 if len(full) < size:
                     continue
-                keys, kind = windows(codes[full], size)
-                hits = np.arange(len(keys))
-                if bitmap is not None:
-                    bit = (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-                    hits = np.flatnonzero(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                for at in hits.tolist():
-                    slots = [letters(pieces[full[at + k]]) for k in np.flatnonzero(kind[at:at + size]).tolist()]
-                    rows.append((i, int(keys[at].astype(np.int64)), slots))
-            ids, keys, slots = zip(*rows) if rows else ((), (), ())
+                plain, templates, kind = windows(codes[full], size)
+                for keys in (plain, templates):
+                    found = keys > 0
+                    if bitmap is not None:
+                        bit = (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+                        found &= (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) > 0
+                    for at in np.flatnonzero(found).tolist():
+                        slots = None if keys is plain else [
+                            letters(pieces[full[at + k]]) for k in np.flatnonzero(kind[at:at + size]).tolist()]
+                        rows.append((i, at, int(keys[at].astype(np.int64)), slots))
+            ids, nth, keys, slots = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(ids, pa.int32())), pa.array(keys, pa.int64()),
-                 pa.array(slots, pa.list_(pa.string()))], names=["id", "key", "slots"])
+                [batch.column(0).take(pa.array(ids, pa.int32())), pa.array(nth, pa.int32()), pa.array(keys, pa.int64()),
+                 pa.array(slots, pa.list_(pa.string()))], names=["id", "nth", "key", "slots"])
 
-    return texts.select(id_col, text_col).mapInArrow(cut, f"id {id_type}, key long, slots array<string>")
+    return texts.select(id_col, text_col).mapInArrow(cut, f"id {id_type}, nth int, key long, slots array<string>")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, least_share: float = 0.5,
@@ -116,7 +121,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, lea
                        item_text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item, one row per document and item.
 
-    A document holds an item if it has ``least_share`` of the item's distinct windows of ``size`` words,
+    A document holds an item if it has ``least_share`` of the item's windows of ``size`` words,
     either word for word (``verbatim``) or with other values that correspond throughout. Case, spacing
     and punctuation don't matter. Texts and items with fewer than ``size`` words match nothing, nor do
     NULL texts; rows that repeat an id count as one.
@@ -126,14 +131,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, lea
     bits = items.select(F.shiftrightunsigned("key", 64 - BITMAP_BITS).alias("at")).distinct().toPandas()["at"]
     bitmap = np.zeros(1 << BITMAP_BITS, bool)
     bitmap[bits.to_numpy(np.int64)] = True
-    found = template_windows(docs, id_col, text_col, size, np.packbits(bitmap, bitorder="little").tobytes()).distinct()
-    totals = items.groupBy("id").agg(F.count_distinct("key").alias("windows")).withColumnRenamed("id", "item")
-    items = items.select(F.col("id").alias("item"), "key", F.col("slots").alias("asked"))
-    pairs = found.join(items, "key").where(F.size("slots") == F.size("asked"))
-    same = F.col("slots") == F.col("asked")
+    found = template_windows(docs, id_col, text_col, size, np.packbits(bitmap, bitorder="little").tobytes())
+    found = found.drop("nth").distinct()
+    totals = items.groupBy(F.col("id").alias("item")).agg(F.count_distinct("nth").alias("windows"))
+    items = items.select(F.col("id").alias("item"), "nth", "key", F.col("slots").alias("asked"))
+    pairs = found.join(items, "key").where(F.coalesce(F.size("slots"), F.lit(-1)) == F.coalesce(F.size("asked"), F.lit(-1)))
+    words = F.when(F.col("slots").isNull(), F.col("nth"))
     values = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots"))))
     held = pairs.groupBy("id", "item").agg(
-        F.size(F.collect_set("key")).alias("matched"), F.size(F.collect_set(F.when(same, F.col("key")))).alias("exact"),
+        F.size(F.collect_set("nth")).alias("matched"), F.size(F.collect_set(words)).alias("exact"),
         values.alias("values")).join(totals, "item")
     least = F.col("windows") * least_share
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["asked"])))

@@ -55,7 +55,12 @@ def shallow_tree(slope: np.ndarray, weight: np.ndarray, depth: int = 2) -> np.nd
 
 def pair_tree(slope: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
     """One cut of the first feature and one of the second in each half, and its gain."""
-    _, at = best_cut(slope.sum(axis=1), weight.sum(axis=1))
+    def cut_gain(s: np.ndarray, w: np.ndarray) -> np.ndarray:  # of the best cut of each row of bins
+        s, w = np.cumsum(s, axis=1), np.cumsum(w, axis=1)
+        return (s**2 / (w + 1) + (s[:, -1:] - s) ** 2 / (w[:, -1:] - w + 1)).max(axis=1)
+
+    above = np.cumsum(slope, axis=0), np.cumsum(weight, axis=0)
+    at = int(np.argmax(cut_gain(*above) + cut_gain(*(x[-1] - x for x in above)))) + 1
     values, gain = np.zeros(slope.shape), 0.0
     for part in (slice(at), slice(at, None)):
         s, w = slope[part].sum(axis=0), weight[part].sum(axis=0)

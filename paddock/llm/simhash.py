@@ -71,8 +71,7 @@ def linked_fingerprints(prints: DataFrame, most_bits: int = 3, segments: int = 2
     crowded = table.groupBy("segment", "value").count().where(F.col("count") > crowd).drop("count").checkpoint()
     links = None
     if not crowded.isEmpty():
-        members = probes.drop("own").union(table.select("id", "print", "segment", "value"))
-        members = members.join(crowded, ["segment", "value"], "left_semi").distinct()
+        members = probes.drop("own").join(crowded, ["segment", "value"], "left_semi")  # each looks up its own key too
         dealt = deal_pairs(members, ["segment", "value"], "id", crowd)
 
         def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -81,7 +80,7 @@ def linked_fingerprints(prints: DataFrame, most_bits: int = 3, segments: int = 2
             low = least_reachable((apart <= most_bits) & own_pairs(rows), ids)
             return pd.DataFrame({"a": ids, "b": low})[ids != low]
 
-        links = dealt.groupBy("segment", "value", "low", "high").applyInPandas(compare, "a long, b long")
+        links = dealt.groupBy("segment", "value", "low", "high").applyInPandas(compare, "a long, b long").checkpoint()
         table = table.join(crowded, ["segment", "value"], "left_anti")
     found = probes.alias("p").join(table.alias("t"), ["segment", "value"]).where(
         (F.bit_count(F.col("p.print").bitwiseXOR(F.col("t.print"))) <= most_bits)

@@ -79,9 +79,9 @@ class ToxicityModel:
             return
         number = {f: i for i, f in enumerate((f for f, n in (counts[0] + counts[1]).items() if n >= 5), 1)}
         coded = Memo(lambda w: ([number.get(f, 0) for f in of_word[w]], any(f in marks for f in of_word[w])), longest=100)
-        rows = [(coded[w][0], y and coded[w][1]) for found, y in zip(words, toxic) for w in found]
-        weights, self.moves = crf.fit(
-            np.array([r[0] for r in rows], np.int32), np.array([r[1] for r in rows], np.int64), len(number) + 1)
+        features = [np.array([coded[w][0] for w in found], np.int32).reshape(-1, 4) for found in words]
+        tags = [np.array([y and coded[w][1] for w in found], np.int8) for found, y in zip(words, toxic)]
+        weights, self.moves = crf.fit(np.concatenate(features), np.concatenate(tags).astype(np.int64), len(number) + 1)
         self.bias = weights[0]
         self.weights = {f: float(weights[i]) for f, i in number.items() if abs(weights[i]) > 0.01}
         evidence = np.array([toxic_words(p) for p in self.tag(words, Memo(self.word_score))])
