@@ -16,12 +16,6 @@ def parse_body(body: Column | str) -> Column:
     return F.try_parse_json(c)
 
 
-def as_array(variant: Column | str) -> Column:
-    """ARRAY<VARIANT> when the parsed body is a JSON array, else NULL."""
-    v = F.col(variant) if isinstance(variant, str) else variant
-    return F.try_variant_get(v, "$", "array<variant>")
-
-
 def field(variant: Column | str, name: str, dtype: str) -> Column:
     """A record field as ``dtype``; absent, null or unconvertible values give NULL."""
     v = F.col(variant) if isinstance(variant, str) else variant

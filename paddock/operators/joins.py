@@ -1,10 +1,9 @@
 """Joins against key sets.
 
 Most joins here compare a large table with the distinct keys of another. A key set is broadcast
-only when the optimizer's size estimate for it (an upper bound: it ignores how much a DISTINCT or a
-filter removes) is under a limit. The check reads plan statistics and runs no job. Beyond the limit
-the join stays a shuffle join; adaptive execution may still turn it into a broadcast from measured
-shuffle sizes, and splits a hot key across tasks.
+only when the optimizer's size estimate is under a limit and its rows, counted first, are few too: the
+estimate comes from compressed files, which may hold far more than their size suggests. Beyond either
+limit the join is a shuffle join, and adaptive execution splits a hot key across tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Largest estimated size (bytes) of a side sent whole to every executor.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+#: Most rows of such a side.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -26,13 +27,17 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when both its estimated size and its counted rows are within the limits.
 
-    Without an estimate nothing is forced and Spark's own size-based choice applies.
+    Rows are only counted when the estimate is small. A side with more rows is kept from being broadcast by
+    its estimate alone. Without an estimate nothing is forced and Spark's own size-based choice applies.
     """
     size = estimated_bytes(df)
-    return F.broadcast(df) if size is not None and size <= max_bytes else df
+    if size is None or size > max_bytes:
+        return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df.hint("merge")
 
 
 def _key_cond(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]], null_safe: bool):
@@ -82,7 +87,7 @@ def anti_join_not_in(left: DataFrame, right: DataFrame, key: str, right_key: str
     distinct keys and a one-row summary decides the case, so a large right side stays a shuffle join.
     """
     rk = right_key or key
-    summary = right.agg(
+    summary = right.select(rk).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(rk).isNull()).alias("nulls")
     ).first()
     if summary["n"] == 0:

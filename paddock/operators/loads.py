@@ -56,17 +56,22 @@ def replace_table(ws: Workspace, table: str, df: DataFrame) -> DataFrame:
 
     The rows are written to a new folder first; only after that write commits is the catalog
     entry pointed at it. A failure part-way leaves the old content in place, and ``df`` may read
-    the table it replaces.
+    the table it replaces. Other columns or types than before replace the old ones.
     """
     spark = ws.spark
     name = ws.table(table)
     location = ws.new_location(table)
     df.write.mode("errorifexists").parquet(location)
-    if table_exists(spark, name):
+    columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    exists = table_exists(spark, name)
+    if exists and columns != [(f.name, f.dataType.simpleString()) for f in spark.table(name).schema.fields]:
+        spark.sql(f"DROP TABLE {name}")  # the entry only: its files are outside the catalog's own folder
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
     else:
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        ddl = ", ".join(f"`{column}` {kind}" for column, kind in columns)
         spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
     return spark.table(name)
 
@@ -116,9 +121,9 @@ def insert_ignore_rows(
 ) -> DataFrame:
     """Batch rows an insert-ignore adds: first arrival per key, key not stored, parent present.
 
-    Rows with a NULL key part never collide and are all added (when their parent exists). Before
-    the anti join the stored rows are narrowed to the batch's values of the first key column (a
-    semi join against a small key set), so only stored keys that can collide are shuffled.
+    Rows with a NULL key part never collide and are all added (when their parent exists): each is a group
+    of its own in the one aggregation of the batch. The batch is read a second time for its first
+    key column only, to narrow the stored rows to those that can collide before they are shuffled.
     """
     cols = current.columns
     rows = batch.select(*cols, *[c for c in order if c not in cols])
@@ -127,10 +132,10 @@ def insert_ignore_rows(
     any_null = F.lit(False)
     for k in key:
         any_null = any_null | F.col(k).isNull()
-    keyed = first_per_key(rows.where(~any_null), list(key), order)
-    touched = keyed_join(current.select(*key), keyed, key[0], "left_semi")
-    new = keyed_join(keyed, touched, list(key), "left_anti")
-    return new.unionByName(rows.where(any_null)).select(*cols)
+    alone = F.when(any_null, F.monotonically_increasing_id())
+    first = first_per_key(rows.withColumn("_alone", alone), [*key, "_alone"], order)
+    touched = keyed_join(current.select(*key), batch, key[0], "left_semi")
+    return first.join(touched.distinct(), list(key), "left_anti").select(*cols)
 
 
 def insert_ignore(

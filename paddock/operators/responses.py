@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from paddock.functions.json import as_array, parse_body
+from paddock.functions.json import parse_body
 from paddock.operators.joins import broadcast_if_small
 
 #: Why a response was not accepted.
@@ -21,16 +21,22 @@ REASONS = ("no_response", "http_status", "not_array", "malformed")
 
 
 def gate(responses: DataFrame) -> DataFrame:
-    """Adds ``records`` (ARRAY<VARIANT> or NULL), ``accepted`` and ``reason`` to every response."""
-    parsed = responses.withColumn("_v", parse_body("body"))
-    parsed = parsed.withColumn("records", F.when(F.col("status") == 200, as_array("_v")))
+    """Adds ``n_records`` (NULL unless the body is an array), ``accepted`` and ``reason`` to every response.
+
+    Elements are counted while the text is read, so a body of any length passes; only a body that is no
+    array is parsed to tell an error object from cut-off text.
+    """
+    whole = F.rtrim(F.regexp_replace(F.substring("body", -200, 200), r"\s+$", "")).endswith("]")
+    parsed = responses.withColumn("n_records", F.when((F.col("status") == 200) & whole, F.json_array_length("body")))
+    no_array = F.col("n_records").isNull()
+    begun = F.regexp_replace(F.substring("body", 1, 200), r"^\s+", "").startswith("[")
     reason = (
         F.when(F.col("status").isNull(), F.lit("no_response"))
         .when(F.col("status") != 200, F.lit("http_status"))
-        .when(F.col("_v").isNull(), F.lit("malformed"))
-        .when(F.col("records").isNull(), F.lit("not_array"))
+        .when(no_array & (begun | parse_body("body").isNull()), F.lit("malformed"))
+        .when(no_array, F.lit("not_array"))
     )
-    return parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull()).drop("_v")
+    return parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
 
 def response_gate(responses: DataFrame) -> DataFrame:
@@ -44,12 +50,6 @@ def failed_responses(responses: DataFrame) -> DataFrame:
     return g.where(~F.col("accepted")).select("request_seq", "endpoint", "url", "status", "reason", "body")
 
 
-def exploded(responses: DataFrame, keep: Sequence[str] = ("request_seq", "endpoint")) -> DataFrame:
-    """One row per record of an accepted response: ``keep`` columns, ``pos`` and ``record`` (VARIANT)."""
-    g = gate(responses).where(F.col("accepted"))
-    return g.select(*keep, F.posexplode("records").alias("pos", "record"))
-
-
 def raw_records(responses: DataFrame, keep: Sequence[str] = ("request_seq", "endpoint")) -> DataFrame:
     """One row per record of an accepted response with ``pos`` and the record's own JSON text.
 
@@ -72,17 +72,20 @@ def typed_records(responses: DataFrame, endpoint: str, schema: StructType,
     """Records of one endpoint typed by ``schema``; absent or null fields give NULL.
 
     Accepted bodies are parsed straight into the declared types (a streaming JSON parse), which is
-    several times faster than reading each field out of a VARIANT. ``keep`` names response columns
-    carried to every record (the request id first).
+    several times faster than reading each field out of a VARIANT. If an element is no object, that parse
+    gives nothing and the elements are parsed one by one; the others then keep their positions. ``keep``
+    names response columns carried to every record (the request id first).
     """
     g = gate(responses.where(F.col("endpoint") == endpoint)).where(F.col("accepted"))
-    ex = g.select(*keep, F.posexplode(F.from_json("body", ArrayType(schema))).alias("pos", "_r"))
+    each = F.transform(F.from_json("body", "array<string>"), lambda e: F.when(e.startswith("{"), F.from_json(e, schema)))
+    ex = g.select(*keep, F.posexplode(F.coalesce(F.from_json("body", ArrayType(schema)), each)).alias("pos", "_r"))
+    ex = ex.where(F.col("_r").isNotNull())
     return ex.select(*keep, F.col("pos").cast("int").alias("pos"), *[F.col("_r")[f.name].alias(f.name) for f in schema.fields])
 
 
 def nth_record(responses: DataFrame, n: int = 0) -> DataFrame:
     """Record ``n`` (0-based) of every accepted response long enough to have one."""
-    g = gate(responses).where(F.col("accepted") & (F.size("records") > n))
+    g = gate(responses).where(F.col("accepted") & (F.col("n_records") > n))
     return g.select("request_seq", "endpoint", F.get(F.from_json("body", "array<string>"), n).alias("record"))
 
 
@@ -94,7 +97,7 @@ def param_value(url_col: str, name: str):
 
 def load_counts(responses: DataFrame, key_param: str = "session_key") -> DataFrame:
     """Per endpoint: requests, accepted, failed, empty, records and distinct keys named in URLs."""
-    g = gate(responses).withColumn("_n", F.when(F.col("accepted"), F.size("records")))
+    g = gate(responses).withColumn("_n", F.when(F.col("accepted"), F.col("n_records")))
     return g.groupBy("endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("accepted")).alias("accepted"),

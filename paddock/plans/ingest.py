@@ -20,6 +20,7 @@ them to a stored table in a :class:`~paddock.workspace.Workspace`.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from paddock.operators.loads import (
     table_exists,
     upsert_merge,
 )
-from paddock.plans.schemas import DRIVERS, LAPS, MEETINGS, RACE_CONTROL, SESSIONS, SPECS, WEATHER, TableSpec
+from paddock.plans.schemas import SPECS, TableSpec
 from paddock.workspace import Workspace
 
 #: Default half-open date range of race-control messages loaded.
@@ -56,31 +57,19 @@ class Batch:
     order: tuple[str, ...] = ARRIVAL
 
 
-def meetings_batch(landed: DataFrame) -> Batch:
-    rows = MEETINGS.project(landed, keep=ARRIVAL)
-    return Batch(rows.where(F.col("meeting_key").isNotNull()), rows.where(F.col("meeting_key").isNull()))
+def typed_batch(spec: TableSpec, records: DataFrame, order: tuple[str, ...] = ARRIVAL,
+                between: tuple[str, str] | None = None) -> Batch:
+    """Typed rows of ``records``; rows with a NULL in a column that the table declares NOT NULL are rejected.
 
-
-def sessions_batch(landed: DataFrame) -> Batch:
-    rows = SESSIONS.project(landed, keep=ARRIVAL)
-    return Batch(rows.where(F.col("session_key").isNotNull()), rows.where(F.col("session_key").isNull()))
-
-
-def drivers_batch(landed: DataFrame) -> Batch:
-    rows = DRIVERS.project(landed)
-    return Batch(rows.where(F.col("driver_number").isNotNull()), rows.where(F.col("driver_number").isNull()))
-
-
-def race_control_batch(landed: DataFrame, lo: str = RACE_CONTROL_FROM, hi: str = RACE_CONTROL_UNTIL) -> Batch:
-    return Batch(filter_range(RACE_CONTROL.project(landed), "incident_time", ntz(lo), ntz(hi)))
-
-
-def laps_batch(landed: DataFrame) -> Batch:
-    return Batch(LAPS.project(landed, keep=ARRIVAL))
-
-
-def weather_batch(landed: DataFrame) -> Batch:
-    return Batch(WEATHER.project(landed))
+    ``between`` keeps only race-control messages of that half-open date range.
+    """
+    rows = spec.project(records, keep=order)
+    if spec.name == "race_control" and between:
+        rows = filter_range(rows, "incident_time", ntz(between[0]), ntz(between[1]))
+    if not spec.not_null:
+        return Batch(rows, None, order)
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.not_null])
+    return Batch(rows.where(complete), rows.where(~complete), order)
 
 
 def new_content(spec: TableSpec, current: DataFrame, batch: Batch, sessions: DataFrame | None = None) -> DataFrame:
@@ -125,29 +114,19 @@ def load(ws: Workspace, spec: TableSpec, batch: Batch, sessions: DataFrame | Non
 RESPONSE_ORDER = ("fetched_at", "request_seq", "pos")
 
 
-def batch_from_records(spec: TableSpec, records: DataFrame) -> Batch:
+def batch_from_records(spec: TableSpec, records: DataFrame, between: tuple[str, str] | None = None) -> Batch:
     """A batch from typed API records that carry ``RESPONSE_ORDER`` instead of landed arrival columns."""
-    rows = spec.project(records, keep=RESPONSE_ORDER)
-    if spec.name == "race_control":
-        rows = filter_range(rows, "incident_time", ntz(RACE_CONTROL_FROM), ntz(RACE_CONTROL_UNTIL))
-    required = {"meetings": "meeting_key", "sessions": "session_key", "drivers": "driver_number"}.get(spec.name)
-    if required:
-        return Batch(rows.where(F.col(required).isNotNull()), rows.where(F.col(required).isNull()), RESPONSE_ORDER)
-    return Batch(rows, None, RESPONSE_ORDER)
-
-
-def batch_for(spec: TableSpec, landed: DataFrame) -> Batch:
-    return {
-        "meetings": meetings_batch,
-        "sessions": sessions_batch,
-        "drivers": drivers_batch,
-        "race_control": race_control_batch,
-        "laps": laps_batch,
-        "weather": weather_batch,
-    }[spec.name](landed)
-
-
-def load_landed(ws: Workspace, table: str, landed: DataFrame, sessions: DataFrame | None = None) -> DataFrame:
+    return typed_batch(spec, records, RESPONSE_ORDER, between)
+
+
+def batch_for(spec: TableSpec, landed: DataFrame,
+              between: tuple[str, str] | None = (RACE_CONTROL_FROM, RACE_CONTROL_UNTIL)) -> Batch:
+    """A batch from landed rows, race-control messages of the default range unless told otherwise."""
+    return typed_batch(spec, landed, ARRIVAL, between)
+
+
+def load_landed(ws: Workspace, table: str, landed: DataFrame, sessions: DataFrame | None = None,
+                between: tuple[str, str] | None = (RACE_CONTROL_FROM, RACE_CONTROL_UNTIL)) -> DataFrame:
     """Load one landed table into its typed raw table in ``ws``."""
     spec = SPECS[table]
-    return load(ws, spec, batch_for(spec, landed), sessions)
+    return load(ws, spec, batch_for(spec, landed, between), sessions)

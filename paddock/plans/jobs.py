@@ -375,20 +375,21 @@ def check_suite(spark: SparkSession, landing_dir: str, as_of: str = AS_OF) -> Da
 
 # ---------------------------------------------------------------- loaders
 
-def _ingest(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+def _ingest(spark: SparkSession, landing_dir: str, table: str, year: int | None = None, **options) -> DataFrame:
     ws = Workspace(spark, f"ingest_{table}")
     sessions = read_landed(spark, landing_dir, "sessions") if table == "laps" else None
-    return ingest.load_landed(ws, table, read_landed(spark, landing_dir, table), sessions)
+    landed = read_landed(spark, landing_dir, table)
+    return ingest.load_landed(ws, table, landed if year is None else landed.where(F.col("year") == year), sessions, **options)
 
 
-def ingest_meetings(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Meetings upserted into the typed table: one current row per meeting key."""
-    return _ingest(spark, landing_dir, "meetings")
+def ingest_meetings(spark: SparkSession, landing_dir: str, year: int | None = None) -> DataFrame:
+    """Meetings (of one season, if given) upserted into the typed table: one current row per meeting key."""
+    return _ingest(spark, landing_dir, "meetings", year)
 
 
-def ingest_sessions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Sessions upserted into the typed table: one current row per session key."""
-    return _ingest(spark, landing_dir, "sessions")
+def ingest_sessions(spark: SparkSession, landing_dir: str, year: int | None = None) -> DataFrame:
+    """Sessions (of one season, if given) upserted into the typed table: one current row per session key."""
+    return _ingest(spark, landing_dir, "sessions", year)
 
 
 def ingest_drivers(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -396,9 +397,10 @@ def ingest_drivers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _ingest(spark, landing_dir, "drivers")
 
 
-def ingest_race_control(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Race-control messages of 2023-01-01 up to 2024-12-31 appended, messages cut to 255 chars."""
-    return _ingest(spark, landing_dir, "race_control")
+def ingest_race_control(spark: SparkSession, landing_dir: str, start: str = ingest.RACE_CONTROL_FROM,
+                        end: str = ingest.RACE_CONTROL_UNTIL) -> DataFrame:
+    """Race-control messages from ``start`` up to, not including, ``end`` appended, messages cut to 255 chars."""
+    return _ingest(spark, landing_dir, "race_control", between=(start, end))
 
 
 def ingest_laps(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -483,8 +485,6 @@ SELECT 'meetings' AS table_name, count(DISTINCT meeting_key) AS row_count FROM m
 UNION ALL SELECT 'sessions', count(*) FROM session_keys
 UNION ALL SELECT 'drivers', count(*) FROM rec WHERE endpoint = 'drivers' AND {_field('driver_number')} IS NOT NULL
 UNION ALL SELECT 'race_control', count(*) FROM rec WHERE endpoint = 'race_control'
-  AND replace(substr({_field('date')}, 1, 19), 'T', ' ') >= '2023-01-01 00:00:00'
-  AND replace(substr({_field('date')}, 1, 19), 'T', ' ') < '2024-12-31 00:00:00'
 UNION ALL SELECT 'laps', (SELECT count(*) FROM (SELECT DISTINCT s, d, l FROM lap_rows
   WHERE s IS NOT NULL AND d IS NOT NULL AND l IS NOT NULL))
   + (SELECT count(*) FROM lap_rows WHERE s IS NULL OR d IS NULL OR l IS NULL)

@@ -10,6 +10,7 @@ a stored table, and each table is loaded from those with its load mode, parents
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +56,14 @@ def monthly_requests(seasons: DataFrame, base: str, endpoint: str) -> DataFrame:
 
 
 def fetch_and_store(ws: Workspace, name: str, requests: DataFrame, fetcher, partitions: int | None) -> DataFrame:
-    """Fetch ``requests`` on the executors and append the answers, with their endpoint, to ``name``."""
-    endpoints = requests.select("request_seq", "endpoint")
-    fetched = rest.fetch_responses(requests, fetcher, partitions).join(endpoints, "request_seq")
+    """Fetch ``requests`` on the executors, append the answers to ``name`` and return those of this call."""
+    call = uuid.uuid4().hex
+    fetched = rest.fetch_responses(requests, fetcher, partitions, keep="endpoint").withColumn("fetch_call", F.lit(call))
     if table_exists(ws.spark, ws.table(name)):
-        return append_rows(ws, name, fetched)
-    return replace_table(ws, name, fetched)
+        stored = append_rows(ws, name, fetched)
+    else:
+        stored = replace_table(ws, name, fetched)
+    return stored.where(F.col("fetch_call") == call).drop("fetch_call")
 
 
 def _load(ws: Workspace, stored: DataFrame, endpoint: str, parents: DataFrame | None = None) -> None:

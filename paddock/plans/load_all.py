@@ -5,7 +5,8 @@ weather. Each step writes its table's complete new content to a fresh folder and
 records itself in a step log (a small append-only Parquet table next to the tables). A restart
 reads the log, points each table at its last recorded folder and skips finished steps, so a step
 cut short is redone from the same starting content: keyed tables never hold a key twice and
-appended tables never hold a batch twice.
+appended tables never hold a batch twice. Steps belong to a load (by default the landing folder),
+so another folder can be loaded on top. Rejected rows are kept in ``<table>_rejected``.
 """
 
 from __future__ import annotations
@@ -39,10 +40,7 @@ class StepLog:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return {}
             raise
-        return {r["step"]: (r["table_name"], r["location"]) for r in rows}
-
-    def record(self, step: str, table: str, location: str) -> None:
-        self.record_many([(step, table, location)])
+        return {r["step"]: (r["table_name"], r["location"]) for r in sorted(rows, key=lambda r: r["finished_at"])}
 
     def record_many(self, entries: list[tuple[str, str, str]]) -> None:
         """Append finished steps in one small write (committed all together or not at all)."""
@@ -60,42 +58,50 @@ def _point(ws: Workspace, table: str, location: str) -> None:
 
 def _create_all(ws: Workspace, log: StepLog, done: dict) -> None:
     created = []
-    for spec in RAW_TABLES:
-        name = ws.table(spec.name)
-        step = f"create:{spec.name}"
+    tables = [(spec.name, spec.ddl) for spec in RAW_TABLES]
+    tables += [(f"{spec.name}_rejected", spec.ddl) for spec in RAW_TABLES if spec.not_null]
+    for table, ddl in tables:
+        name = ws.table(table)
+        step = f"create:{table}"
         if not ws.spark.catalog.tableExists(name):
-            location = done[step][1] if step in done else ws.new_location(spec.name)
-            ws.spark.sql(f"CREATE TABLE {name} ({spec.ddl}) USING parquet LOCATION '{location}'")
+            location = done[step][1] if step in done else ws.new_location(table)
+            ws.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
             if step not in done:
-                created.append((step, spec.name, location))
+                created.append((step, table, location))
     log.record_many(created)
 
 
 def load_all(spark: SparkSession, landing_dir: str, ws: Workspace | None = None,
-             stop_after: str | None = None) -> DataFrame:
+             stop_after: str | None = None, load: str | None = None) -> DataFrame:
     """Run every loader in order; resume from the step log when ``ws`` was used before.
 
-    ``stop_after`` ends the run after that step, as a stop part-way would.
+    ``stop_after`` ends the run after that step, as a stop part-way would. ``load`` names the load, by default
+    by its folder: a load that finished is not repeated, new data in a known folder needs a new name.
     """
+    load = load or landing_dir
     ws = ws or Workspace(spark, "load_all")
     log = StepLog(ws)
     done = log.read()
     _create_all(ws, log, done)
+    for table, location in {table: location for table, location in done.values()}.items():
+        _point(ws, table, location)  # the last one recorded for each table
     for step in STEPS:
-        if step in done:
-            _point(ws, done[step][0], done[step][1])
-    sessions = read_landed(spark, landing_dir, "sessions")
-    for step in STEPS:
-        if step in done:
+        if f"{step}:{load}" in done:
             continue
         spec = SPECS[step]
         current = spark.table(ws.table(spec.name))
         batch = ingest.batch_for(spec, read_landed(spark, landing_dir, step))
-        content = ingest.new_content(spec, current, batch, sessions)
-        location = ws.new_location(spec.name)
-        content.write.mode("errorifexists").parquet(location)
-        log.record(step, spec.name, location)
-        _point(ws, spec.name, location)
+        content = {spec.name: ingest.new_content(spec, current, batch, spark.table(ws.table("sessions")))}
+        if batch.rejected is not None:
+            rejected = spark.table(ws.table(f"{spec.name}_rejected"))
+            content[f"{spec.name}_rejected"] = rejected.unionByName(batch.rejected.select(*rejected.columns))
+        written = {table: ws.new_location(table) for table in content}
+        for table, rows in content.items():
+            rows.write.mode("errorifexists").parquet(written[table])
+        log.record_many([(f"{step}:{load}" if table == spec.name else f"{table}:{load}", table, location)
+                         for table, location in written.items()])
+        for table, location in written.items():
+            _point(ws, table, location)
         if step == stop_after:
             break
     return row_counts(ws, STEPS, "table_name")

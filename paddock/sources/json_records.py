@@ -49,7 +49,8 @@ def infer_records(records: DataFrame, text_col: str = "record", order_cols: tupl
     fields first appear. Field order is read from the text, because VARIANT objects sort keys.
     """
     parsed = records.withColumn("_v", F.try_parse_json(text_col))
-    schema_row = parsed.agg(F.schema_of_variant_agg("_v").alias("s")).first()
+    objects = parsed.where(F.ltrim(F.col(text_col)).startswith("{"))  # others have no fields
+    schema_row = objects.agg(F.schema_of_variant_agg("_v").alias("s")).first()
     types = _leaf_types(schema_row["s"] or "")
     first_seen = (
         records.select(*order_cols, F.posexplode(F.json_object_keys(text_col)).alias("i", "f"))

@@ -14,6 +14,7 @@ pause between requests to respect rate limits. A request that never gets an answ
 
 from __future__ import annotations
 
+import http.client
 import sys
 import time
 import urllib.error
@@ -64,7 +65,7 @@ class HttpFetcher:
                 if err.code not in _RETRY_STATUS:
                     return status, body
                 retry_after = err.headers.get("Retry-After") if err.headers else None
-            except (urllib.error.URLError, TimeoutError, OSError):
+            except (OSError, http.client.HTTPException):  # no connection, or an answer cut short
                 status, body = None, None
             if attempt < self.retries:
                 time.sleep(self._wait(attempt, retry_after))
@@ -86,30 +87,39 @@ def _ship_with_tasks() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["paddock"])
 
 
-def fetch_responses(requests: DataFrame, fetcher=None, partitions: int | None = None) -> DataFrame:
+#: Connections at a time unless told otherwise, whatever the size of the cluster.
+CONNECTIONS = 8
+#: Answers a task holds before it hands them on.
+ANSWERS_AT_ONCE = 8
+
+
+def fetch_responses(requests: DataFrame, fetcher=None, partitions: int | None = None,
+                    keep: str | None = None) -> DataFrame:
     """One response row per request, fetched on the executors, with the time it was fetched.
 
-    ``requests`` needs ``request_seq`` and ``url``. ``partitions`` bounds concurrency; by default
-    the session's parallelism. Each request lands in exactly one partition, so the output does not
+    ``requests`` needs ``request_seq`` and ``url``. ``partitions`` bounds concurrency and, with the
+    fetcher's pause, the total rate. ``keep`` names a text column carried along. Each request lands in exactly one partition, so the output does not
     depend on the partition count.
     """
     fetcher = fetcher or HttpFetcher()
     _ship_with_tasks()
-    n = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    kept = [keep] if keep else []
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+        parts = (batch.iloc[at:at + ANSWERS_AT_ONCE] for batch in batches for at in range(0, len(batch), ANSWERS_AT_ONCE))
+        for pdf in parts:
             answers = fetcher.fetch_many(pdf["url"].tolist())
             yield pd.DataFrame({
                 "request_seq": pdf["request_seq"].astype("int64"),
                 "url": pdf["url"],
-                "status": pd.array([a[0] for a in answers], dtype="Int64"),
-                "body": [a[1] for a in answers],
+                "status": pd.Series([a[0] for a in answers], index=pdf.index, dtype="Int64"),
+                "body": pd.Series([a[1] for a in answers], index=pdf.index, dtype=object),
                 "fetched_at": pd.Timestamp.now(tz="UTC"),
-            })
+                **{c: pdf[c] for c in kept},
+            }, index=pdf.index)
 
-    reqs = requests.select("request_seq", "url").repartition(n, "request_seq")
-    return reqs.mapInPandas(run, RESPONSE_SCHEMA)
+    reqs = requests.select("request_seq", "url", *kept).repartition(partitions or CONNECTIONS, "request_seq")
+    return reqs.mapInPandas(run, ", ".join([RESPONSE_SCHEMA, *(f"{c} STRING" for c in kept)]))
 
 
 def fanout_requests(parents: DataFrame, base: str, endpoint: str, params: Sequence[str]) -> DataFrame:

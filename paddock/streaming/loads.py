@@ -70,7 +70,8 @@ def insert_ignore_laps_stream(spark: SparkSession, stream: DataFrame, sessions:
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = keyed_join(LAPS.project(batch, keep=ARRIVAL), sessions, "session_key", "left_semi")
         first = first_per_key(rows, list(LAP_KEY), ARRIVAL).select(*LAPS.column_names)
-        new = keyed_join(first, table.read(before=batch_id), list(LAP_KEY), "left_anti")
+        stored = keyed_join(table.read(before=batch_id).select(*LAP_KEY), rows, "session_key", "left_semi")
+        new = keyed_join(first, stored, list(LAP_KEY), "left_anti")
         table.write(new, batch_id)
 
     _run(stream, handle, checkpoint, "insert_ignore_laps")
