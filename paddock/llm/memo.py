@@ -39,7 +39,7 @@ def keep(key: object, make: Callable):
     Python workers serve many tasks, so models and memos need not be built for each.
     """
     if key not in _kept:
-        if len(_kept) >= 4:
+        if len(_kept) >= 2:
             _kept.clear()
         _kept[key] = make()
     return _kept[key]

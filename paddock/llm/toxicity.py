@@ -126,7 +126,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:
 
     @F.pandas_udf("score double, spans array<struct<start int, end int>>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scores = keep(key, lambda: Memo(shared.value.word_score))
+        scores = keep(key, lambda: Memo(shared.value.word_score, 1 << 18))
         for batch in batches:
             out = []
             for at in range(0, len(batch), 2000):
@@ -139,7 +139,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text: Column) -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", per_label: int = 2000) -> ToxicityModel:
+                 label_col: str = "toxic", per_label: int = 1200) -> ToxicityModel:
     """Fits the tagger on about ``per_label`` whole labelled documents of each label.
 
     ``labels`` has the id and the label (1 toxic, 0 not) of the documents to learn from; NULL labels are
