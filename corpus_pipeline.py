@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.llm import decontamination, packing, quality, simhash, toxicity
-from paddock.llm.jobs import table, word_bpe
+from paddock.llm.jobs import documents, table, word_bpe
 from paddock.workspace import Workspace
 
 
@@ -44,7 +44,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Runs all stages over ``documents.parquet`` in ``folder``; returns the place of every piece of text."""
     space = Workspace(spark, "corpus")
-    docs = table(spark, folder, "documents")
+    docs = documents(spark, folder)
     for n, (name, stage) in enumerate(STAGES):
         path = space.path(f"{n}-{name.replace(' ', '-')}")
         stage(spark, docs, folder).write.parquet(path)

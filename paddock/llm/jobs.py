@@ -19,6 +19,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents. Those in fewer parts than there are cores are dealt out, as texts take long to process."""
+    docs, cores = table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores)
+
+
 def word_bpe() -> str:
     """The tokenizer file of the packing and counting jobs, in the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -31,43 +37,43 @@ def fold(n: int, id_col: str = "doc_id") -> Column:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
-    return packing.pack_documents(table(spark, folder, "documents"), word_bpe())
+    return packing.pack_documents(documents(spark, folder), word_bpe())
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; fold 2 of 4 is held out."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    docs, labels = documents(spark, folder), table(spark, folder, "labels")
     model = toxicity.fit_toxicity(docs, labels.where(fold(4) != 2))
     return toxicity.score_toxicity(docs, model).withColumn("held_out", fold(4) == 2)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 2048 tokens."""
-    return token_counts.count_tokens(table(spark, folder, "documents"), word_bpe())
+    return token_counts.count_tokens(documents(spark, folder), word_bpe())
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document; fold 2 of 4 is held out."""
-    docs = table(spark, folder, "documents")
+    docs = documents(spark, folder)
     model = language.fit_language(docs.where(fold(4) != 2))
     return language.identify_languages(docs, model).withColumn("held_out", fold(4) == 2)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; fold 0 of 5 is held out."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    docs, labels = documents(spark, folder), table(spark, folder, "labels")
     model = quality.fit_quality(docs, labels.where(fold(5) != 0))
     return quality.score_quality(docs, model).withColumn("held_out", fold(5) == 0)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(table(spark, folder, "documents"))
+    return simhash.near_duplicates(documents(spark, folder))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a benchmark item."""
-    return decontamination.find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return decontamination.find_contamination(documents(spark, folder), table(spark, folder, "benchmark"))
 
 
 def embedding_copies(spark: SparkSession, folder: str) -> DataFrame:
