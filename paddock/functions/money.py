@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -17,3 +17,9 @@ def discounted_amount(price: Column | str, discount: Column | str, scale: int =
     p = (F.col(price) if isinstance(price, str) else price).cast(DecimalType(18, 2))
     d = (F.col(discount) if isinstance(discount, str) else discount).cast(DecimalType(9, 4))
     return (-(p * d)).cast(DecimalType(16, scale))
+
+
+def register_discounted_amount(spark: SparkSession) -> None:
+    """Makes ``discounted_amount(price, discount)`` callable from SQL text in this session."""
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION discounted_amount(price DECIMAL(18,2), discount DECIMAL(9,4)) "
+              "RETURNS DECIMAL(16,2) RETURN CAST(-(price * discount) AS DECIMAL(16,2))")

@@ -45,8 +45,13 @@ class RequestPartition(InputPartition):
         self.url = url
 
 
-def _parse_bound(value: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(str(value)[:19].replace(" ", "T"))
+def _whole_second(value: str) -> dt.datetime | None:
+    """A date bound as the API takes it; None for one with a fraction or an offset, which Spark applies itself."""
+    try:
+        bound = dt.datetime.fromisoformat(str(value))
+    except ValueError:
+        return None
+    return None if bound.microsecond or bound.tzinfo else bound
 
 
 def _month_windows(lo: dt.datetime, hi: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -69,18 +74,19 @@ def make_source(fetcher=None, base: str = DEFAULT_BASE) -> type[DataSource]:
             self.schema = schema
             self.endpoint = options["endpoint"]
             self.params: list[tuple[str, str]] = []
-            self.lo: str | None = None
-            self.hi: str | None = None
+            self.lo: dt.datetime | None = None
+            self.hi: dt.datetime | None = None
 
         def pushFilters(self, filters):
             for f in filters:
                 col = f.attribute[0] if len(f.attribute) == 1 else None
+                bound = _whole_second(f.value) if col == DATE_COLUMN and isinstance(f, (GreaterThanOrEqual, LessThan)) else None
                 if isinstance(f, EqualTo) and col in EQUALITY_PARAMS:
                     self.params.append((col, str(f.value)))
-                elif isinstance(f, GreaterThanOrEqual) and col == DATE_COLUMN and self.lo is None:
-                    self.lo = str(f.value)
-                elif isinstance(f, LessThan) and col == DATE_COLUMN and self.hi is None:
-                    self.hi = str(f.value)
+                elif bound and isinstance(f, GreaterThanOrEqual) and self.lo is None:
+                    self.lo = bound
+                elif bound and isinstance(f, LessThan) and self.hi is None:
+                    self.hi = bound
                 else:
                     yield f
 
@@ -91,16 +97,16 @@ def make_source(fetcher=None, base: str = DEFAULT_BASE) -> type[DataSource]:
 
         def partitions(self):
             if self.lo is not None and self.hi is not None:
-                lo, hi = _parse_bound(self.lo), _parse_bound(self.hi)
+                lo, hi = self.lo, self.hi
                 return [
                     RequestPartition(self._url([("date>=", a.isoformat()), ("date<", b.isoformat())]))
                     for a, b in _month_windows(lo, hi)
                 ] or [RequestPartition(self._url([("date>=", lo.isoformat()), ("date<", hi.isoformat())]))]
             extra = []
             if self.lo is not None:
-                extra.append(("date>=", _parse_bound(self.lo).isoformat()))
+                extra.append(("date>=", self.lo.isoformat()))
             if self.hi is not None:
-                extra.append(("date<", _parse_bound(self.hi).isoformat()))
+                extra.append(("date<", self.hi.isoformat()))
             return [RequestPartition(self._url(extra))]
 
         def read(self, partition: RequestPartition) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pytest
 
 from paddock.workspace import local_session
 
-LANDED = ("meetings", "sessions", "drivers", "laps", "race_control", "weather", "api_responses", "lineitem")
+LANDED = ("meetings", "sessions", "drivers", "laps", "race_control", "weather", "api_responses", "orders", "lineitem")
 
 
 def data_dir(name: str) -> str:

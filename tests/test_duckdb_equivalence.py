@@ -60,7 +60,7 @@ CASES = {
 # Jobs whose last column is JSON text with free field order.
 JSON_TEXT = {"ingest_api_responses", "nth_record"}
 
-# The latest-row jobs break exact ties arbitrarily; compare them on their keys and counts only.
+# The latest-row jobs break exact ties arbitrarily: the keys must be equal, and each row one of those tied.
 TIE_TOLERANT = {"ingest_meetings": 1, "ingest_sessions": 1, "ingest_laps": 3}
 
 
@@ -77,6 +77,7 @@ def test_job_matches_duckdb_statement(spark, folder, name):
     if name in TIE_TOLERANT:
         k = TIE_TOLERANT[name]
         assert sorted((r[:k] for r in got), key=repr) == sorted((r[:k] for r in want), key=repr)
+        assert set(got) <= set(duck_rows(duck(path), sql.replace("row_number()", "rank()")))
     else:
         assert got == want
 
