@@ -52,21 +52,24 @@ def parent_hosts(host: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
-def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def apply_rules(urls: DataFrame, rules: DataFrame, shares: int = 16) -> DataFrame:
     """Adds ``rule`` (host and path of the rule) and ``rule_verdict`` to rows with ``host`` and ``path``.
 
     ``rules`` has host, path and verdict. A rule fits its host and all subdomains if the path starts with the
     rule's; the longest rule wins, then the first by name. Only distinct hosts are joined with the rules, so
-    a host of millions of pages is looked up once.
+    a host of millions of pages is looked up once. What is found goes out under ``shares`` keys a host, among
+    which its pages are divided, so that no task gets all pages of a frequent host.
     """
     hosts = urls.select("host").distinct().withColumn("rule_host", F.explode(parent_hosts(F.col("host"))))
     rule = F.concat("rule_host", "rule_path")
     fitting = hosts.join(rules.select(F.col("host").alias("rule_host"), F.col("path").alias("rule_path"), "verdict"), "rule_host")
     by_host = fitting.groupBy("host").agg(F.collect_set(F.struct(
         (-F.length(rule)).alias("order"), rule.alias("rule"), "verdict", "rule_path")).alias("rules"))
+    by_share = by_host.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    divided = urls.withColumn("share", F.pmod(F.xxhash64(*urls.columns), F.lit(shares)).cast("int"))
     chosen = F.array_min(F.filter("rules", lambda r: F.startswith("path", r["rule_path"])))
-    ruled = urls.join(by_host, "host", "left").withColumn("rules", chosen)
-    return ruled.withColumns({"rule": F.col("rules.rule"), "rule_verdict": F.col("rules.verdict")}).drop("rules")
+    ruled = divided.join(by_share, ["host", "share"], "left").withColumn("rules", chosen)
+    return ruled.withColumns({"rule": F.col("rules.rule"), "rule_verdict": F.col("rules.verdict")}).drop("rules", "share")
 
 
 def char_ngrams(host: Column, path: Column, sizes: tuple[int, ...] = (3, 4, 5)) -> Column:
