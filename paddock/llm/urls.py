@@ -116,14 +116,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, labelled: DataFrame | None =
     host are judged like any other. One row per input row. Without training rows the verdict is allow.
     """
     host, path = url_parts(F.col(url_col))
-    ruled = apply_rules(pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path")), rules)
+    parts = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     model = fit_url_classifier(starter_labels(pages.sparkSession) if labelled is None else labelled)
+    # Scored where the pages are read: after the join few partitions may be left, small in bytes but long to score.
     if model is None:
-        scored = ruled.withColumn("score", F.lit(0.0))
+        scored = parts.withColumn("score", F.lit(0.0))
     else:
-        rows = ruled.withColumn("ngrams", char_ngrams(F.col("host"), F.col("path")))
-        scored = model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+        rows = parts.withColumn("ngrams", char_ngrams(F.col("host"), F.col("path")))
+        scored = model.transform(rows).select("id", "host", "path", vector_to_array("probability")[1].alias("score"))
     by_score = F.when(F.col("score") >= limit, "block").otherwise("allow")
-    return scored.select(
+    return apply_rules(scored, rules).select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("rule_verdict", by_score).alias("verdict"),
         F.when(F.col("rule").isNull(), F.col("score")).alias("score"))
