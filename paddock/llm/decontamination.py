@@ -7,7 +7,7 @@ correspond: one value of the question always to the same value of the document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -116,14 +116,38 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, kn
     return texts.select(id_col, text_col).mapInArrow(cut, f"id {id_type}, nth int, key long, slots array<string>")
 
 
+def held_at_one_place(matches: Iterable[tuple], least: float) -> bool:
+    """Whether ``least`` windows of an item match (at, nth, asked, slots) at one place, with values that correspond.
+
+    Windows that keep their distance to those of the item make a line, in which all values must correspond.
+    Added or missing words change the distance, so windows of other lines count too if their values agree,
+    those of the nearest line first.
+    """
+    lines: dict[int, list] = {}
+    for at, nth, asked, slots in matches:
+        lines.setdefault(at - nth, []).append((nth, set() if slots is None else set(zip(asked, slots))))
+    values = {offset: set().union(*(v for _, v in line)) for offset, line in lines.items()}
+    lines = {offset: line for offset, line in lines.items() if len(dict(values[offset])) == len(values[offset])}
+    for start in sorted(lines, key=lambda o: -len(lines[o])):
+        matched, agreed = set(), {}
+        for offset in sorted(lines, key=lambda o: abs(o - start)):
+            for nth, pairs in lines[offset]:
+                if all(agreed.get(a, v) == v for a, v in pairs):
+                    matched.add(nth)
+                    agreed.update(pairs)
+            if len(matched) >= least:
+                return True
+    return False
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, least_share: float = 0.5,
                        id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                        item_text_col: str = "text") -> DataFrame:
     """Documents that hold a benchmark item, one row per document and item.
 
     A document holds an item if it has ``least_share`` of the item's windows of ``size`` words,
-    either word for word (``verbatim``) or with other values that correspond throughout. Case, spacing
-    and punctuation don't matter. Texts and items with fewer than ``size`` words match nothing, nor do
+    either word for word (``verbatim``) or with other values that correspond throughout the document or
+    throughout one place of it. Case, spacing and punctuation don't matter. Texts and items with fewer than ``size`` words match nothing, nor do
     NULL texts; rows that repeat an id count as one.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -132,20 +156,37 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, lea
     bitmap = np.zeros(1 << BITMAP_BITS, bool)
     bitmap[bits.to_numpy(np.int64)] = True
     found = template_windows(docs, id_col, text_col, size, np.packbits(bitmap, bitorder="little").tobytes())
-    found = found.drop("nth").distinct()
+    found = found.withColumnRenamed("nth", "at").checkpoint()
     totals = items.groupBy(F.col("id").alias("item")).agg(F.count_distinct("nth").alias("windows"))
     items = items.select(F.col("id").alias("item"), "nth", "key", F.col("slots").alias("asked"))
-    pairs = found.join(items, "key").where(F.coalesce(F.size("slots"), F.lit(-1)) == F.coalesce(F.size("asked"), F.lit(-1)))
+    same_kind = F.coalesce(F.size("slots"), F.lit(-1)) == F.coalesce(F.size("asked"), F.lit(-1))
+    pairs = found.drop("at").distinct().join(items, "key").where(same_kind)
     words = F.when(F.col("slots").isNull(), F.col("nth"))
     values = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots"))))
+    least = F.col("windows") * least_share
     held = pairs.groupBy("id", "item").agg(
         F.size(F.collect_set("nth")).alias("matched"), F.size(F.collect_set(words)).alias("exact"),
-        values.alias("values")).join(totals, "item")
-    least = F.col("windows") * least_share
+        values.alias("values")).join(totals, "item").where(F.col("matched") >= least)
     consistent = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["asked"])))
-    return held.where((F.col("exact") >= least) | (F.col("matched") >= least) & consistent).select(
-        F.col("id").alias(id_col), F.col("item").alias(item_col), "matched", "windows",
-        (F.col("exact") >= least).alias("verbatim"))
+    held = held.select("id", "item", "matched", "windows", (F.col("exact") >= least).alias("verbatim"),
+                       consistent.alias("consistent")).checkpoint()
+    sure = F.col("verbatim") | F.col("consistent")
+
+    # Values differ between places of the document: each place is judged by itself. Stretches are four times as
+    # long as the item and overlap by half, so that one of them has the whole place.
+    step = 2 * (F.col("windows") + size)
+    nth_step = F.floor(F.col("at") / step)
+    places = found.join(held.where(~sure).select("id", "item", "windows"), "id").join(items, ["item", "key"]).where(same_kind)
+    places = places.withColumn("stretch", F.explode(F.array(nth_step, nth_step - 1)))
+
+    def judge(rows: pd.DataFrame) -> pd.DataFrame:
+        matches = zip(rows["at"], rows["nth"], rows["asked"], rows["slots"])
+        return rows[["id", "item"]].head(int(held_at_one_place(matches, rows["windows"].iloc[0] * least_share)))
+
+    types = ", ".join(f"{c} {held.schema[c].dataType.simpleString()}" for c in ("id", "item"))
+    placed = places.groupBy("id", "item", "stretch").applyInPandas(judge, types)
+    return held.where(sure).union(held.where(~sure).join(placed, ["id", "item"], "left_semi")).select(
+        F.col("id").alias(id_col), F.col("item").alias(item_col), "matched", "windows", "verbatim")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -31,6 +31,18 @@ def test_questions_are_found_also_with_other_values(spark):
     assert find_contamination(docs, items.limit(0)).count() == 0 == find_contamination(docs.limit(0), items).count()
 
 
+def test_each_version_of_a_question_is_judged_by_itself(spark):
+    """Invented questions with other values, several in one document."""
+    first = QUESTION.replace("Maria", "Elena").replace("12", "40")
+    second = QUESTION.replace("Maria", "Igor").replace("12", "77").replace("buys 5", "buys only 5")
+    mixed = first.replace("40 dollars", "77 dollars").replace("does Elena", "does Boris")
+    chance = " ".join(["the neighbour said: a farmer called Boris sells 99 baskets of apples for 8 euros each"] + ["and so on"] * 400)
+    docs = spark.createDataFrame([(1, first + " " + second), (2, chance + " " + first), (3, mixed + " " + mixed), (4, second + " " + chance)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(100, QUESTION)], "item_id long, text string")
+    assert {r.doc_id for r in find_contamination(docs, items).collect()} == {1, 2, 4}
+
+
 def test_url_verdicts(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("shop.com", "/en/", "block"), ("www.shop.com", "/en/", "allow")],
                                   "host string, path string, verdict string")
