@@ -57,11 +57,29 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words and of the template of every window of ``size`` words, and the kinds of placeholders.
+def long_templates(template: np.ndarray, kind: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the templates from each window's begin onwards and from its end backwards.
+
+    Each is just long enough to hold plain words for half a window; 0 if the text has too few on that side.
+    """
+    enough = size - size // 2
+    plain = np.flatnonzero(kind == 0)
+    if len(plain) < enough:
+        return np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
+    before = np.concatenate([[0], np.cumsum(kind == 0)])
+    power, inverse = (np.cumprod(np.full(len(kind), f, np.uint64)) for f in (FACTORS[0], pow(int(FACTORS[0]), -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(template * power, dtype=np.uint64)])
+    last, first = before[at] + enough - 1, before[at + size] - enough
+    end, begin = plain[np.minimum(last, len(plain) - 1)] + 1, plain[np.maximum(first, 0)]
+    onwards, backwards = (sums[end] - sums[at]) * inverse[at], (sums[at + size] - sums[begin]) * inverse[begin]
+    return (np.where(last < len(plain), mixed(onwards), np.uint64(0)), np.where(first >= 0, mixed(~backwards), np.uint64(0)))
+
+
+def windows(codes: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the words and of the templates of every window of ``size`` words, and the kinds of placeholders.
 
     A capital letter marks a name unless it begins a sentence. A window without placeholders has no template
-    beside its words (0), nor has one that is mostly placeholders, as that says too little.
+    beside its words (0). One that is mostly placeholders says too little, so its templates are longer.
     """
     kind = codes & 3
     starts = np.concatenate([[True], (codes[:-1] & STOP) > 0])
@@ -75,13 +93,18 @@ def windows(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.nd
         hashes += template[part] * FACTORS[k]
         plain += words[part] * FACTORS[k]
         slots += kind[part] > 0
-    return mixed(plain), np.where((slots > 0) & (2 * slots <= size), mixed(hashes), np.uint64(0)), kind
+    keys = [mixed(plain), np.where(slots > 0, mixed(hashes), np.uint64(0))]
+    dense = np.flatnonzero(2 * slots > size)
+    if len(dense):
+        keys.append(np.zeros(n, np.uint64))
+        keys[1][dense], keys[2][dense] = long_templates(template, kind, dense, size)
+    return keys, kind
 
 
 def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, known: bytes | None = None) -> DataFrame:
     """Windows of every whole text as (id, nth, key, slots).
 
-    Each window has a key for its words, with NULL ``slots``, and one for its template, with the values of
+    Each window has a key for its words, with NULL ``slots``, and others for its templates, with the values of
     the placeholders. ``known`` is a bitmap of key beginnings: only windows found in it are returned.
     """
     shared = texts.sparkSession.sparkContext.broadcast(known)  # 2 MB whatever it was made from
@@ -98,14 +121,14 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, kn
                 full = np.flatnonzero(codes)
                 if len(full) < size:
                     continue
-                plain, templates, kind = windows(codes[full], size)
-                for keys in (plain, templates):
+                hashes, kind = windows(codes[full], size)
+                for keys in hashes:
                     found = keys > 0
                     if bitmap is not None:
                         bit = (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
                         found &= (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) > 0
                     for at in np.flatnonzero(found).tolist():
-                        slots = None if keys is plain else [
+                        slots = None if keys is hashes[0] else [
                             letters(pieces[full[at + k]]) for k in np.flatnonzero(kind[at:at + size]).tolist()]
                         rows.append((i, at, int(keys[at].astype(np.int64)), slots))
             ids, nth, keys, slots = zip(*rows) if rows else ((), (), (), ())

@@ -43,6 +43,17 @@ def test_each_version_of_a_question_is_judged_by_itself(spark):
     assert {r.doc_id for r in find_contamination(docs, items).collect()} == {1, 2, 4}
 
 
+def test_questions_full_of_numbers_and_names_are_found_with_other_values(spark):
+    """Invented questions."""
+    question = "Tom had 3 kg, Ana had 5 kg, Joe had 7 kg, and Eva had 9 kg. How much do they have together?"
+    changed = "Max had 4 kg, Lea had 6 kg, Ben had 8 kg, and Zoe had 2 kg. How much do they have together?"
+    other = "Max had 4 kg, Lea got 6 g, Ben ate 8 of 9 pies, and Zoe ran 2 km. How much do they have together?"
+    docs = spark.createDataFrame([(1, "Read this. " + changed + " " + "and so on " * 9), (2, other), (3, "4 kg 6 kg 8 kg 2 kg " * 9)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(100, question)], "item_id long, text string")
+    assert [(r.doc_id, r.verbatim) for r in find_contamination(docs, items).collect()] == [(1, False)]
+
+
 def test_url_verdicts(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("shop.com", "/en/", "block"), ("www.shop.com", "/en/", "allow")],
                                   "host string, path string, verdict string")
