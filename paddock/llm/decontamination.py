@@ -7,7 +7,7 @@ correspond: one value of the question always to the same value of the document.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -101,11 +101,14 @@ def windows(codes: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]
     return keys, kind
 
 
-def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, known: bytes | None = None) -> DataFrame:
+def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, known: bytes | None = None,
+                     lengths: Sequence[int] = ()) -> DataFrame:
     """Windows of every whole text as (id, nth, key, slots).
 
     Each window has a key for its words, with NULL ``slots``, and others for its templates, with the values of
     the placeholders. ``known`` is a bitmap of key beginnings: only windows found in it are returned.
+    Without it, a text of fewer than ``size`` words has one key for all its words, and minus their number as
+    ``nth``; ``lengths`` are such numbers of words to look up as well.
     """
     shared = texts.sparkSession.sparkContext.broadcast(known)  # 2 MB whatever it was made from
     id_type = texts.schema[id_col].dataType.simpleString()
@@ -119,18 +122,18 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str, size: int, kn
                 pieces = chunks(text.as_py() or "")
                 codes = np.fromiter(map(code.__getitem__, pieces), np.int64, len(pieces))
                 full = np.flatnonzero(codes)
-                if len(full) < size:
-                    continue
-                hashes, kind = windows(codes[full], size)
-                for keys in hashes:
+                whole = bitmap is None and 0 < len(full) < size
+                hashes, kind = windows(codes[full], size) if len(full) >= size else ([], None)
+                short = [windows(codes[full], n)[0][0] for n in ([len(full)] if whole else lengths) if n <= len(full)]
+                for k, keys in enumerate(short + hashes):
                     found = keys > 0
                     if bitmap is not None:
                         bit = (keys >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
                         found &= (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1) > 0
                     for at in np.flatnonzero(found).tolist():
-                        slots = None if keys is hashes[0] else [
-                            letters(pieces[full[at + k]]) for k in np.flatnonzero(kind[at:at + size]).tolist()]
-                        rows.append((i, at, int(keys[at].astype(np.int64)), slots))
+                        slots = None if k <= len(short) else [
+                            letters(pieces[full[at + j]]) for j in np.flatnonzero(kind[at:at + size]).tolist()]
+                        rows.append((i, -len(full) if whole else at, int(keys[at].astype(np.int64)), slots))
             ids, nth, keys, slots = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(ids, pa.int32())), pa.array(nth, pa.int32()), pa.array(keys, pa.int64()),
@@ -170,16 +173,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 8, lea
 
     A document holds an item if it has ``least_share`` of the item's windows of ``size`` words,
     either word for word (``verbatim``) or with other values that correspond throughout the document or
-    throughout one place of it. Case, spacing and punctuation don't matter. Texts and items with fewer than ``size`` words match nothing, nor do
-    NULL texts; rows that repeat an id count as one.
+    throughout one place of it. Case, spacing and punctuation don't matter. Items with fewer than ``size`` words
+    are found word for word only. NULL texts match nothing; rows that repeat an id count as one.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     items = template_windows(benchmark, item_col, item_text_col, size).distinct().checkpoint()
     bits = items.select(F.shiftrightunsigned("key", 64 - BITMAP_BITS).alias("at")).distinct().toPandas()["at"]
     bitmap = np.zeros(1 << BITMAP_BITS, bool)
     bitmap[bits.to_numpy(np.int64)] = True
-    found = template_windows(docs, id_col, text_col, size, np.packbits(bitmap, bitorder="little").tobytes())
-    found = found.withColumnRenamed("nth", "at").checkpoint()
+    lengths = [-r.nth for r in items.where("nth < 0").select("nth").distinct().collect()]
+    found = template_windows(docs, id_col, text_col, size, np.packbits(bitmap, bitorder="little").tobytes(), lengths)
+    found = found.withColumnRenamed("nth", "at").distinct().checkpoint()
     totals = items.groupBy(F.col("id").alias("item")).agg(F.count_distinct("nth").alias("windows"))
     items = items.select(F.col("id").alias("item"), "nth", "key", F.col("slots").alias("asked"))
     same_kind = F.coalesce(F.size("slots"), F.lit(-1)) == F.coalesce(F.size("asked"), F.lit(-1))

@@ -54,6 +54,14 @@ def test_questions_full_of_numbers_and_names_are_found_with_other_values(spark):
     assert [(r.doc_id, r.verbatim) for r in find_contamination(docs, items).collect()] == [(1, False)]
 
 
+def test_short_questions_are_found_word_for_word(spark):
+    """Invented questions."""
+    docs = spark.createDataFrame([(1, "Who painted the ceiling?"), (2, "They asked: who painted the ceiling? Nobody knew, and so it went on."),
+                                  (3, "Who painted the red ceiling?"), (4, "ceiling")], "doc_id long, text string")
+    items = spark.createDataFrame([(100, "Who painted the ceiling"), (101, "?"), (102, QUESTION)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in find_contamination(docs, items).collect()} == {(1, 100, True), (2, 100, True)}
+
+
 def test_url_verdicts(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("shop.com", "/en/", "block"), ("www.shop.com", "/en/", "allow")],
                                   "host string, path string, verdict string")
