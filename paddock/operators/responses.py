@@ -26,7 +26,7 @@ def gate(responses: DataFrame) -> DataFrame:
     Elements are counted while the text is read, so a body of any length passes; only a body that is no
     array is parsed to tell an error object from cut-off text.
     """
-    whole = F.rtrim(F.regexp_replace(F.substring("body", -200, 200), r"\s+$", "")).endswith("]")
+    whole = F.rtrim("body", F.lit(" \t\n\x0b\f\r")).endswith("]")
     parsed = responses.withColumn("n_records", F.when((F.col("status") == 200) & whole, F.json_array_length("body")))
     no_array = F.col("n_records").isNull()
     begun = F.regexp_replace(F.substring("body", 1, 200), r"^\s+", "").startswith("[")

@@ -76,3 +76,10 @@ def test_constraints_reasons_in_rule_order(spark):
         2: (True, []),
         9: (False, ["no_parent_session"]),
     }
+
+
+def test_arrays_may_end_in_any_number_of_blanks(spark):
+    """Invented bodies, the last one cut off."""
+    bodies = ['[{"a": 1}]' + " \n" * 300, "[]\r\n\t", '[{"a": 1}' + " " * 300]
+    rows = spark.createDataFrame([(i, "laps", 200, b) for i, b in enumerate(bodies)], "request_seq int, endpoint string, status int, body string")
+    assert [r.reason for r in responses.response_gate(rows).orderBy("request_seq").collect()] == [None, None, "malformed"]
