@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import decontamination, embeddings, language, packing, quality, simhash, token_counts, toxicity, urls
+from paddock.llm import (
+    decontamination, embeddings, filter_audit, language, packing, quality, quality_rules, simhash,
+    token_counts, toxicity, urls)
 
 #: Hosts and paths with a fixed verdict.
 URL_RULES = [
@@ -85,3 +87,15 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judge_urls(table(spark, folder, "pages"), rules)
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules and read like those labelled as good."""
+    docs, labels = documents(spark, folder), table(spark, folder, "labels")
+    return quality_rules.judge_texts(docs, quality_rules.fit_ratios(docs, labels.where("quality = 1")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from every source, in each of their 120 orders."""
+    failures = filter_audit.document_failures(documents(spark, folder), table(spark, folder, "labels"))
+    return filter_audit.audit_filters(failures, "part", ["A", "B", "C", "D", "E"], ["good", "toxic"])
