@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (
-    decontamination, embeddings, filter_audit, language, packing, quality, quality_rules, simhash,
+    alignment, decontamination, embeddings, filter_audit, language, packing, quality, quality_rules, simhash,
     token_counts, toxicity, urls)
 
 #: Hosts and paths with a fixed verdict.
@@ -27,9 +27,14 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores)
 
 
+def tokenizer(name: str) -> str:
+    """A tokenizer file in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_bpe() -> str:
-    """The tokenizer file of the packing and counting jobs, in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The tokenizer file of the packing and counting jobs."""
+    return tokenizer("word_bpe_49k.json")
 
 
 def fold(n: int, id_col: str = "doc_id") -> Column:
@@ -99,3 +104,11 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five document filters remove from every source, in each of their 120 orders."""
     failures = filter_audit.document_failures(documents(spark, folder), table(spark, folder, "labels"))
     return filter_audit.audit_filters(failures, "part", ["A", "B", "C", "D", "E"], ["good", "toxic"])
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document, with a digest of the groups."""
+    aligned = alignment.align_texts(
+        documents(spark, folder), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
