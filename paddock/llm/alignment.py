@@ -13,17 +13,16 @@ import os
 import pickle
 import re
 import uuid
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.memo import Memo, keep
+from paddock.llm.memo import keep
 from paddock.llm.token_counts import byte_symbols
 from paddock.operators.joins import broadcast_if_small
 from paddock.workspace import Workspace, ensure_checkpoint_dir
@@ -32,6 +31,8 @@ from paddock.workspace import Workspace, ensure_checkpoint_dir
 RANGE = 1 << 16
 #: Neighbouring fragments that one task joins at a time.
 FAN_IN = 16
+#: Texts that a task encodes and hands on at a time.
+AT_ONCE = 32
 #: The pair of ids (a, b) as one number is a * SHIFT + b.
 SHIFT = 1 << 32
 
@@ -39,11 +40,21 @@ SHIFT = 1 << 32
 BREAK = re.compile(r" (?<=\S.)(?=\S)", re.DOTALL)
 
 
-class Token(NamedTuple):
-    side: int  # 0 or 1, by tokenizer
-    id: int
-    start: int  # bytes of the text before it
-    end: int
+class Tokens(NamedTuple):
+    """Tokens of both tokenizers, each side an array of three rows: ids, first bytes, and bytes up to the end."""
+
+    a: np.ndarray
+    b: np.ndarray
+
+    def ending(self, after: int, until: int) -> Tokens:
+        """The tokens that end after one byte of the text and up to another."""
+        return Tokens(*(side[:, slice(*np.searchsorted(side[2], [after, until], "right"))] for side in self))
+
+    def then(self, others: Tokens) -> Tokens:
+        return Tokens(*(np.concatenate(sides, axis=1) for sides in zip(self, others)))
+
+
+NO_TOKENS = Tokens(*np.zeros((2, 3, 0), np.int64))
 
 
 class Groups(NamedTuple):
@@ -53,72 +64,81 @@ class Groups(NamedTuple):
     n_b: int = 0
     n_groups: int = 0
     text: str = ""
-    links: tuple = ()
+    pairs: np.ndarray = np.zeros(0, np.int64)
+    times: np.ndarray = np.zeros(0, np.int64)
 
 
 class Fragment(NamedTuple):
-    first: tuple[Token, ...]  # up to the first cut; all tokens where there is none
+    first: Tokens  # up to the first cut; all tokens where there is none
     cut: bool
     whole: Groups
-    last: tuple[Token, ...]
+    last: Tokens
+
+
+def linked_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The ids of every two tokens whose bytes overlap, as one number each."""
+    low, high = np.searchsorted(b[2], a[1], "right"), np.searchsorted(b[1], a[2], "left")
+    n = high - low
+    place = np.arange(n.sum()) + np.repeat(low - n.cumsum() + n, n)
+    return np.repeat(a[0] * SHIFT, n) + b[0][place]
 
 
-def group(tokens: tuple[Token, ...]) -> Groups:
-    """The group of these tokens, or no group without tokens."""
-    if not tokens:
+def group(tokens: Tokens, cuts: np.ndarray) -> Groups:
+    """The groups of tokens that end up to these cuts; the last cut is the end of the last token of both sides."""
+    if not len(cuts):
         return Groups()
-    a, b = ([t for t in tokens if t.side == side] for side in (0, 1))
-    links, k = Counter(), 0
-    for t in a:
-        while b[k].end <= t.start:
-            k += 1
-        at = k
-        while at < len(b) and b[at].start < t.end:
-            links[t.id * SHIFT + b[at].id] += 1
-            at += 1
-    text = "|".join(",".join(str(t.id) for t in side) for side in (a, b))
-    return Groups(len(a), len(b), 1, text, tuple(links.items()))
-
-
-def add_up(parts: list[tuple[Groups, int]]) -> tuple[int, int, int, tuple]:
-    """Tokens, groups and links of groups that occur the given numbers of times."""
-    links: dict[int, int] = {}
-    for groups, times in parts:
-        for pair, n in groups.links:
-            links[pair] = links.get(pair, 0) + n * times
-    return (*(sum(g[k] * times for g, times in parts) for k in range(3)), tuple(links.items()))
+    a, b = tokens
+    of_a, of_b = np.searchsorted(cuts, a[2]), np.searchsorted(cuts, b[2])
+    ids, signs = np.empty((2, a.shape[1] + b.shape[1]), np.int64)
+    for side, of, before, sign in ((a, of_a, np.searchsorted(of_b, of_a, "left"), 1),
+                                   (b, of_b, np.searchsorted(of_a, of_b, "right"), 2)):
+        place = np.arange(side.shape[1]) + before  # both sides of a group stand together
+        ids[place], signs[place] = side[0], np.where(side[2] == cuts[of], sign, 0)
+    text = "".join([f"{i}{',|;'[sign]}" for i, sign in zip(ids.tolist(), signs.tolist())])
+    return Groups(a.shape[1], b.shape[1], len(cuts), text[:-1], *np.unique(linked_pairs(a, b), return_counts=True))
 
 
 def in_a_row(*parts: Groups) -> Groups:
-    *counts, links = add_up([(p, 1) for p in parts])
-    return Groups(*counts, ";".join(p.text for p in parts if p.n_groups), links)
+    parts = [p for p in parts if p.n_groups]
+    if len(parts) < 2:
+        return parts[0] if parts else Groups()
+    pairs, which = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True)
+    times = np.zeros(len(pairs), np.int64)
+    np.add.at(times, which, np.concatenate([p.times for p in parts]))
+    return Groups(*(sum(p[k] for p in parts) for k in range(3)), ";".join(p.text for p in parts), pairs, times)
 
 
-def fragment_of(tokens: list[Token]) -> Fragment:
+def fragment_of(tokens: Tokens) -> Fragment:
     """The fragment of a range from the tokens that end in it."""
-    ends = [{t.end for t in tokens if t.side == side} for side in (0, 1)]
-    cuts = sorted(ends[0] & ends[1])
-    if not cuts:
-        return Fragment(tuple(tokens), False, Groups(), ())
-    between: list[list[Token]] = [[] for _ in range(len(cuts) + 1)]
-    for t in tokens:
-        between[bisect_left(cuts, t.end)].append(t)
-    first, *whole, last = map(tuple, between)
-    return Fragment(first, True, in_a_row(*map(group, whole)), last)
+    cuts = np.intersect1d(tokens.a[2], tokens.b[2], assume_unique=True)
+    if not len(cuts):
+        return Fragment(tokens, False, Groups(), NO_TOKENS)
+    begin, first, last = -1, cuts[0], cuts[-1]
+    end = max(side[2][-1] for side in tokens)
+    return Fragment(tokens.ending(begin, first), True, group(tokens.ending(first, last), cuts[1:]), tokens.ending(last, end))
+
+
+def one_group(tokens: Tokens) -> Groups:
+    """The group of tokens with a cut before and after them, or no group without tokens."""
+    return group(tokens, tokens.a[2][-1:])
 
 
 def join(left: Fragment, right: Fragment) -> Fragment:
     """The fragment of two neighbouring ranges."""
     if not left.cut:
-        return Fragment(left.first + right.first, right.cut, right.whole, right.last)
+        return right._replace(first=left.first.then(right.first))
     if not right.cut:
-        return left._replace(last=left.last + right.first)
-    middle = group(left.last + right.first)
-    return Fragment(left.first, True, in_a_row(left.whole, middle, right.whole), right.last)
+        return left._replace(last=left.last.then(right.first))
+    return Fragment(left.first, True, in_a_row(left.whole, one_group(left.last.then(right.first)), right.whole), right.last)
+
 
+def finished(fragment: Fragment) -> Groups:
+    """The groups of a whole text from its fragment."""
+    return in_a_row(one_group(fragment.first), fragment.whole)
 
-def load_tokenizer(name: str, content: bytes) -> tuple[Callable[[str], list[int]], list[bytes]]:
-    """How a tokenizer file (``.json`` or ``.model``) encodes a text that begins with a blank, and the bytes of each id."""
+
+def load_tokenizer(name: str, content: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
+    """How a tokenizer file (``.json`` or ``.model``) encodes texts that begin with a blank, and the bytes of each id."""
     if name.endswith(".json"):
         from tokenizers import Tokenizer
 
@@ -126,7 +146,7 @@ def load_tokenizer(name: str, content: bytes) -> tuple[Callable[[str], list[int]
         tokenizer.encode_special_tokens = True  # their names inside texts are plain text
         value = {c: b for b, c in enumerate(byte_symbols())}
         names = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
-        return (lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+        return (lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
                 [bytes(value.get(c, 0) for c in name) for name in names])
     from sentencepiece import SentencePieceProcessor
 
@@ -134,67 +154,46 @@ def load_tokenizer(name: str, content: bytes) -> tuple[Callable[[str], list[int]
     names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
     if any("▁" in name.lstrip("▁") for name in names):
         raise ValueError(f"{name} has tokens that reach over a blank")
-    return (lambda text: pieces.encode(text[1:]),  # it puts the blank back
+    return (lambda texts: pieces.encode([text[1:] for text in texts], num_threads=1),  # it puts the blank back
             [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
              for i, name in enumerate(names)])
 
 
-class Inexact(ValueError):
-    """The tokens of a text don't spell it."""
-
-
 class Aligner:
     """Fragments of texts. Every text is read with a blank before it."""
 
     def __init__(self, files: dict[str, bytes]):
-        self.tokenizers = [load_tokenizer(name, content) for name, content in files.items()]
-        self.of_piece = Memo(self.align_piece, 1 << 17)
-
-    def tokens(self, piece: str, at: int) -> list[Token]:
-        """The tokens of a piece between breaks; ``at`` is the place of the blank before it."""
-        found, spelled = [], f" {piece}".encode()
-        for side, (encode, spelling) in enumerate(self.tokenizers):
-            ids, end = encode(f" {piece}"), at
-            if b"".join([spelling[i] for i in ids]) != spelled:
-                raise Inexact(piece)
-            for i in ids:
-                start, end = end, end + len(spelling[i])
-                found.append(Token(side, i, start, end))
-        return found
-
-    def align_piece(self, piece: str) -> Groups:
-        fragment = fragment_of(self.tokens(piece, 0))
-        return in_a_row(group(fragment.first), fragment.whole)
-
-    def align(self, pieces: list[str]) -> Groups:
-        """The groups of whole pieces. Pieces that occur often are added up once."""
-        times = Counter(pieces)
-        found = {piece: self.of_piece[piece] for piece in times}
-        *counts, links = add_up([(found[piece], n) for piece, n in times.items()])
-        return Groups(*counts, ";".join([found[piece].text for piece in pieces]), links)
-
-    def align_text(self, text: str) -> Groups:
-        """The groups of a whole text; none if it is empty or its tokens don't spell it."""
-        try:
-            return self.align(BREAK.split(text)) if text else Groups()
-        except Inexact:
-            return Groups()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        self.tokenizers = []
+        for name, content in files.items():
+            encode, spelling = load_tokenizer(name, content)
+            self.tokenizers.append((encode, spelling, np.array([len(s) for s in spelling])))
+
+    def tokens(self, texts: list[str], at: int = 0) -> list[Tokens | None]:
+        """The tokens of texts, None where they don't spell the text; ``at`` is the place of the blank before it."""
+        texts = [f" {text}" for text in texts]
+        spelled, exact, sides = [text.encode() for text in texts], [True] * len(texts), []
+        for encode, spelling, length in self.tokenizers:
+            sides.append([])
+            for n, ids in enumerate(encode(texts)):
+                exact[n] &= b"".join([spelling[i] for i in ids]) == spelled[n]
+                ids = np.array(ids, np.int64)
+                ends = at + length[ids].cumsum()
+                sides[-1].append(np.stack([ids, ends - length[ids], ends]))
+        return [Tokens(a, b) if same else None for a, b, same in zip(*sides, exact)]
+
+    def align(self, texts: list[str]) -> list[Groups]:
+        """The groups of whole texts; none for a text that is empty or that its tokens don't spell."""
+        return [finished(fragment_of(tokens)) if text and tokens else Groups()
+                for text, tokens in zip(texts, self.tokens(texts))]
 
     def align_range(self, stretch: str, at: int, begin: int, end: int) -> Fragment | None:
         """The fragment of the tokens that end after byte ``begin``, up to ``end``; None if they don't spell the text.
 
         ``stretch`` is the text from the last break before the range to the first one after it, and ``at`` its place.
         """
-        first, *others = BREAK.split(stretch)
-        try:
-            edges = [fragment_of([t for t in self.tokens(first, at) if begin < t.end <= end])]
-            if others:
-                last = at + len(f" {stretch}".encode()) - len(f" {others[-1]}".encode())
-                edges += [Fragment((), True, self.align(others[:-1]), ()),
-                          fragment_of([t for t in self.tokens(others[-1], last) if begin < t.end <= end])]
-            return reduce(join, edges)
-        except Inexact:
-            return None
+        tokens, = self.tokens([stretch], at)
+        return tokens and fragment_of(tokens.ending(begin, end))
 
 
 def ranges(text: str, size: int) -> Iterator[tuple[str, int, int, int]]:
@@ -231,14 +230,15 @@ def align_texts(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: str
             "pairs array<long>, times array<long>")
 
     def result(ids: pd.Series, groups: list[Groups]) -> pd.DataFrame:
-        rows = [(*g[:4], [pair for pair, _ in g.links], [n for _, n in g.links]) for g in groups]
-        out = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "groups", "pairs", "times"])
+        out = pd.DataFrame(groups, columns=["n_a", "n_b", "n_groups", "groups", "pairs", "times"])
         out.insert(0, id_col, ids.to_numpy())
         return out
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield result(batch["id"], [aligner().align_text(text) for text in batch["text"]])
+            for n in range(0, len(batch), AT_ONCE):
+                rows = batch.iloc[n:n + AT_ONCE]
+                yield result(rows["id"], aligner().align(rows["text"].tolist()))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -260,7 +260,7 @@ def align_texts(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: str
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [pickle.loads(f) for f in batch["fragment"]]
-            yield result(batch["id"], [in_a_row(group(f.first), f.whole) if f else Groups() for f in found])
+            yield result(batch["id"], [finished(f) if f else Groups() for f in found])
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     place = ["stretch", "at", "begin", "end"]

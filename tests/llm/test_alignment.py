@@ -17,7 +17,7 @@ def slow_groups(text, tokenizers):
     tokens, spelled = [], f" {text}".encode()
     for encode, spelling in tokenizers:
         ends, found = 0, []
-        for i in encode(f" {text}") if text else []:
+        for i in encode([f" {text}"])[0] if text else []:
             found.append((i, ends, ends := ends + len(spelling[i])))
         if b"".join(spelling[i] for i, *_ in found) != spelled:
             return "", Counter()
@@ -75,5 +75,5 @@ def test_no_texts_and_order_of_joining(spark):
         left = alignment.join(left, part) if left else part
     for part in reversed(parts):
         right = alignment.join(part, right) if right else part
-    same = lambda f: f._replace(whole=f.whole._replace(links=sorted(f.whole.links)))
-    assert same(left) == same(right) and not left.last
+    plain = lambda part: [plain(p) for p in part] if isinstance(part, tuple) else getattr(part, "tolist", lambda: part)()
+    assert plain(left) == plain(right) and not left.last.a.size
