@@ -9,12 +9,13 @@ are joined as a tree.
 
 from __future__ import annotations
 
+import json
 import os
 import pickle
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -83,6 +84,12 @@ def linked_pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.repeat(a[0] * SHIFT, n) + b[0][place]
 
 
+@cache
+def written(count: int) -> np.ndarray:
+    """The ids below ``count`` as text, followed by a comma, a bar, or a semicolon."""
+    return np.array([[f"{i}{sign}" for i in range(count)] for sign in ",|;"], object)
+
+
 def group(tokens: Tokens, cuts: np.ndarray) -> Groups:
     """The groups of tokens that end up to these cuts; the last cut is the end of the last token of both sides."""
     if not len(cuts):
@@ -94,7 +101,7 @@ def group(tokens: Tokens, cuts: np.ndarray) -> Groups:
                                    (b, of_b, np.searchsorted(of_a, of_b, "right"), 2)):
         place = np.arange(side.shape[1]) + before  # both sides of a group stand together
         ids[place], signs[place] = side[0], np.where(side[2] == cuts[of], sign, 0)
-    text = "".join([f"{i}{',|;'[sign]}" for i, sign in zip(ids.tolist(), signs.tolist())])
+    text = "".join(written(1 << int(ids.max()).bit_length())[signs, ids].tolist())
     return Groups(a.shape[1], b.shape[1], len(cuts), text[:-1], *np.unique(linked_pairs(a, b), return_counts=True))
 
 
@@ -137,6 +144,26 @@ def finished(fragment: Fragment) -> Groups:
     return in_a_row(one_group(fragment.first), fragment.whole)
 
 
+#: How byte-level tokenizers split a text before they merge bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def ranked_encoder(spec: dict, spelling: list[bytes]) -> Callable[[str], list[int]] | None:
+    """A faster encoder with the results of a tokenizer file, where its ids follow the order of its merges."""
+    model, split = spec["model"], spec["pre_tokenizer"] or {}
+    merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+    plain = (model["type"] == "BPE" and not model.get("dropout") and not model.get("ignore_merges")
+             and spec["normalizer"] is None and split.get("type") == "ByteLevel"
+             and split.get("use_regex", True) and not split["add_prefix_space"])
+    ids = set(model["vocab"].values()) - {token["id"] for token in spec["added_tokens"]}
+    if not plain or merged != sorted(merged) or len(ids) != len(merged) + 256:
+        return None
+    from tiktoken import Encoding
+
+    ranks = {spelling[i]: i for i in ids}
+    return Encoding("ranked", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def load_tokenizer(name: str, content: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
     """How a tokenizer file (``.json`` or ``.model``) encodes texts that begin with a blank, and the bytes of each id."""
     if name.endswith(".json"):
@@ -146,8 +173,11 @@ def load_tokenizer(name: str, content: bytes) -> tuple[Callable[[list[str]], lis
         tokenizer.encode_special_tokens = True  # their names inside texts are plain text
         value = {c: b for b, c in enumerate(byte_symbols())}
         names = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
-        return (lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-                [bytes(value.get(c, 0) for c in name) for name in names])
+        spelling = [bytes(value.get(c, 0) for c in name) for name in names]
+        ranked = ranked_encoder(json.loads(content), spelling)
+        if ranked:
+            return lambda texts: [ranked(text) for text in texts], spelling
+        return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], spelling
     from sentencepiece import SentencePieceProcessor
 
     pieces = SentencePieceProcessor(model_proto=content)

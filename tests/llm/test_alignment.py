@@ -1,10 +1,12 @@
 """Token alignment of whole and divided texts against a comparison of all tokens of a text."""
 
+import json
 import os
 import random
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from paddock.llm import alignment
 from tests.llm.test_text_models import sentence
@@ -65,6 +67,17 @@ def test_alignment_equals_a_comparison_of_all_tokens(spark, size):
         assert (r.n_a, r.n_b, r.n_groups) == (*map(len, sides), len(groups.split(";")) if groups else 0)
 
 
+def test_ranked_encoder_equals_the_tokenizer_file():
+    tokenizer = Tokenizer.from_file(FILES[0])
+    tokenizer.encode_special_tokens = True
+    spelling = alignment.load_tokenizer(FILES[0], open(FILES[0], "rb").read())[1]
+    ranked = alignment.ranked_encoder(json.load(open(FILES[0])), spelling)
+    for text in strange_texts(random.Random(3)):
+        assert ranked(f" {text}") == tokenizer.encode(f" {text}", add_special_tokens=False).ids
+    other = json.load(open(FILES[0])) | {"normalizer": {"type": "Lowercase"}}
+    assert alignment.ranked_encoder(other, spelling) is None
+
+
 def test_no_texts_and_order_of_joining(spark):
     nothing = spark.createDataFrame([], "doc_id string, text string")
     assert alignment.count_links(alignment.align_texts(nothing, *FILES)).count() == 0
