@@ -6,6 +6,7 @@ Parquet has no MERGE, so keyed loads are expressed as joins:
 * upsert          - last arrival per key replaces every column; the merged table is written to a new
                     location and the catalog entry is switched to it in one metadata step
 * insert ignore   - first arrival per key, only keys not yet stored, only rows whose parent exists
+* add missing     - only the copies of rows that the table lacks, so the same batch can come again
 * incremental     - first run stores the query, later runs append only the rows a key test admits
 
 Every write goes through Spark's commit protocol, so a lost executor retries its task and a failed
@@ -51,6 +52,18 @@ def append_rows(ws: Workspace, table: str, df: DataFrame) -> DataFrame:
     return ws.spark.table(name)
 
 
+def missing_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows that ``current`` lacks, as a difference of multisets: of a row that occurs five times in ``rows`` and
+    twice in ``current``, three copies are missing. NULLs compare equal.
+
+    Copies are counted before the shuffle, so a row repeated many times doesn't burden one task.
+    """
+    cols = current.columns
+    signed = rows.select(*cols, F.lit(1).alias("_copies")).unionByName(current.select("*", F.lit(-1).alias("_copies")))
+    lacking = signed.groupBy(*cols).agg(F.sum("_copies").alias("_copies")).where("_copies > 0")
+    return lacking.select(*cols, F.explode(F.sequence(F.lit(1), "_copies"))).select(*cols)
+
+
 def replace_table(ws: Workspace, table: str, df: DataFrame) -> DataFrame:
     """Store ``df`` as the table's full content, atomically for readers.
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from paddock.functions.json import parse_body
 from paddock.operators.joins import broadcast_if_small
@@ -24,9 +24,10 @@ def gate(responses: DataFrame) -> DataFrame:
     """Adds ``n_records`` (NULL unless the body is an array), ``accepted`` and ``reason`` to every response.
 
     Elements are counted while the text is read, so a body of any length passes; only a body that is no
-    array is parsed to tell an error object from cut-off text.
+    array is parsed to tell an error object from cut-off text. The counting stops where the first array ends. So
+    the body is also read as the first of two elements, which it is only if nothing follows that array.
     """
-    whole = F.rtrim("body", F.lit(" \t\n\x0b\f\r")).endswith("]")
+    whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
     parsed = responses.withColumn("n_records", F.when((F.col("status") == 200) & whole, F.json_array_length("body")))
     no_array = F.col("n_records").isNull()
     begun = F.regexp_replace(F.substring("body", 1, 200), r"^\s+", "").startswith("[")
@@ -54,10 +55,11 @@ def raw_records(responses: DataFrame, keep: Sequence[str] = ("request_seq", "end
     """One row per record of an accepted response with ``pos`` and the record's own JSON text.
 
     The text is compact and keeps the record's field order and number text (``27.0`` stays
-    ``27.0``), which a VARIANT rendering would not.
+    ``27.0``), which a VARIANT rendering would not. A null element is the text ``null``.
     """
     g = gate(responses).where(F.col("accepted"))
-    return g.select(*keep, F.posexplode(F.from_json("body", "array<string>")).alias("pos", "record"))
+    records = g.select(*keep, F.posexplode(F.from_json("body", "array<string>")).alias("pos", "record"))
+    return records.na.fill("null", ["record"])
 
 
 def records_as_json(responses: DataFrame) -> DataFrame:
@@ -67,26 +69,47 @@ def records_as_json(responses: DataFrame) -> DataFrame:
     )
 
 
+def _as_text(kind: DataType) -> DataType:
+    """``kind`` with text in place of whole numbers."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_as_text(kind.elementType))
+    return StringType() if isinstance(kind, LongType) else kind
+
+
+def _whole_numbers(value: Column, kind: DataType) -> Column:
+    """Text that ``_as_text`` asked for as whole numbers: ``7`` and ``7.0`` are, ``7.5`` gives NULL."""
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, LongType):
+        return F.transform(value, lambda v: _whole_numbers(v, kind.elementType))
+    if not isinstance(kind, LongType):
+        return value
+    number = value.try_cast("decimal(38,9)")
+    return F.coalesce(value.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
+
+
 def typed_records(responses: DataFrame, endpoint: str, schema: StructType,
-                  keep: Sequence[str] = ("request_seq",)) -> DataFrame:
+                  keep: Sequence[str] = ("request_seq",), objects_only: bool = False) -> DataFrame:
     """Records of one endpoint typed by ``schema``; absent or null fields give NULL.
 
     Accepted bodies are parsed straight into the declared types (a streaming JSON parse), which is
     several times faster than reading each field out of a VARIANT. If an element is no object, that parse
-    gives nothing and the elements are parsed one by one; the others then keep their positions. ``keep``
-    names response columns carried to every record (the request id first).
+    gives nothing and the elements are parsed one by one. Such an element gives a row without values, or no row if
+    ``objects_only``. ``keep`` names response columns carried to every record (the request id first).
     """
     g = gate(responses.where(F.col("endpoint") == endpoint)).where(F.col("accepted"))
-    each = F.transform(F.from_json("body", "array<string>"), lambda e: F.when(e.startswith("{"), F.from_json(e, schema)))
-    ex = g.select(*keep, F.posexplode(F.coalesce(F.from_json("body", ArrayType(schema)), each)).alias("pos", "_r"))
-    ex = ex.where(F.col("_r").isNotNull())
-    return ex.select(*keep, F.col("pos").cast("int").alias("pos"), *[F.col("_r")[f.name].alias(f.name) for f in schema.fields])
+    parsed = StructType([StructField(f.name, _as_text(f.dataType)) for f in schema.fields])
+    each = F.transform(F.from_json("body", "array<string>"), lambda e: F.when(e.startswith("{"), F.from_json(e, parsed)))
+    ex = g.select(*keep, F.posexplode(F.coalesce(F.from_json("body", ArrayType(parsed)), each)).alias("pos", "_r"))
+    if objects_only:
+        ex = ex.where(F.col("_r").isNotNull())
+    return ex.select(*keep, F.col("pos").cast("int").alias("pos"),
+                     *[_whole_numbers(F.col("_r")[f.name], f.dataType).alias(f.name) for f in schema.fields])
 
 
 def nth_record(responses: DataFrame, n: int = 0) -> DataFrame:
     """Record ``n`` (0-based) of every accepted response long enough to have one."""
     g = gate(responses).where(F.col("accepted") & (F.col("n_records") > n))
-    return g.select("request_seq", "endpoint", F.get(F.from_json("body", "array<string>"), n).alias("record"))
+    record = F.get(F.from_json("body", "array<string>"), n)
+    return g.select("request_seq", "endpoint", F.coalesce(record, F.lit("null")).alias("record"))
 
 
 def param_value(url_col: str, name: str):

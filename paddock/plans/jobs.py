@@ -451,7 +451,8 @@ def ingest_fetch_round(spark: SparkSession, landing_dir: str) -> DataFrame:
     replace_table(ws, "failed_responses", responses.failed_responses(stored))
     for endpoint in FETCH_ROUND_ENDPOINTS:
         spec = SPECS[endpoint]
-        parsed = responses.typed_records(stored, endpoint, record_schema(endpoint), keep=("request_seq", "fetched_at"))
+        parsed = responses.typed_records(stored, endpoint, record_schema(endpoint), keep=("request_seq", "fetched_at"),
+                                         objects_only=True)
         records = replace_table(ws, f"{endpoint}_records", parsed)
         parents = spark.table(ws.table("sessions")) if endpoint == "laps" else None
         ingest.load(ws, spec, ingest.batch_from_records(spec, records), parents)

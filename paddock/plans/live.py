@@ -68,7 +68,8 @@ def fetch_and_store(ws: Workspace, name: str, requests: DataFrame, fetcher, part
 
 def _load(ws: Workspace, stored: DataFrame, endpoint: str, parents: DataFrame | None = None) -> None:
     spec = SPECS[endpoint]
-    parsed = responses.typed_records(stored, endpoint, record_schema(endpoint), keep=("request_seq", "fetched_at"))
+    parsed = responses.typed_records(stored, endpoint, record_schema(endpoint), keep=("request_seq", "fetched_at"),
+                                     objects_only=True)
     records = replace_table(ws, f"{endpoint}_records", parsed)
     ingest.load(ws, spec, ingest.batch_from_records(spec, records), parents)
 

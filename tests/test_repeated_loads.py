@@ -29,11 +29,28 @@ def test_elements_that_are_no_objects_cost_only_themselves(spark):
     reasons = [r.reason for r in responses.response_gate(log).orderBy("request_seq").collect()]
     assert reasons == [None, None, "malformed", "not_array", "malformed"]
     found = responses.typed_records(log, "race_control", record_schema("race_control")).collect()
-    assert [(r.pos, r.session_key, r.message) for r in found] == [(0, 1, "a"), (2, 2, None)]
+    assert [(r.pos, r.session_key, r.message) for r in found] == [(0, 1, "a"), (1, None, None), (2, 2, None)]
+    assert responses.typed_records(log, "race_control", record_schema("race_control"), objects_only=True).count() == 2
     table = json_records.infer_records(responses.records_as_json(log), order_cols=("request_seq", "pos"))
     assert table.columns == ["session_key", "message"] and table.count() == 3
 
 
+def test_only_a_single_array_is_accepted(spark):
+    bodies = ["[1][2]", "[] x ]", "[1],[2]", "[1]],[[2]", " [ ] \n", "[null]"]
+    assert [r.accepted for r in responses.response_gate(_log(spark, *bodies)).orderBy("request_seq").collect()] == [
+        False, False, False, False, True, True]
+
+
+def test_null_elements_and_whole_numbers_with_a_point(spark):
+    log = _log(spark, '[null, {"session_key": 7.0, "lap_number": 7.5, "sector": 9007199254740993}]')
+    assert [r.record[:5] for r in responses.records_as_json(log).orderBy("pos").collect()] == ["null", '{"ses']
+    assert responses.nth_record(log).first().record == "null"
+    found = responses.typed_records(log, "race_control", record_schema("race_control")).orderBy("pos").collect()
+    assert [(r.session_key, r.lap_number, r.sector) for r in found] == [(None, None, None), (7, None, 9007199254740993)]
+    segments = _log(spark, '[{"segments_sector_1": [2049, 2051.0, null]}]').withColumn("endpoint", F.lit("laps"))
+    assert responses.typed_records(segments, "laps", record_schema("laps")).first().segments_sector_1 == [2049, 2051, None]
+
+
 def test_bodies_of_any_size_are_accepted(spark):
     record = json.dumps({f"field_{i}": "some value" for i in range(8)})
     body = F.concat(F.lit("["), F.repeat(F.lit(record + ","), 200_000), F.lit(record + "]"))
