@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -38,6 +39,12 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text)
 
 
+def joined_texts(parts: Iterable[dict]) -> Iterator[dict]:
+    """The parts with neighbouring texts made one, so a control string divided between them is seen."""
+    for is_text, run in groupby(parts, lambda part: part["type"] == "text"):
+        yield from [{"type": "text", "text": "".join(part["text"] or "" for part in run)}] if is_text else run
+
+
 class PartVisitor:
     """Flattens typed content parts, in order, into text with placeholders.
 
@@ -50,7 +57,7 @@ class PartVisitor:
 
     def flatten(self, parts: list[dict], at: int) -> tuple[str, list[dict]]:
         out, attachments = [], []
-        for part in parts:
+        for part in joined_texts(parts):
             visit = getattr(self, f"visit_{part['type']}", self.visit_attachment)
             text, tokens = visit(part)
             if tokens is not None:

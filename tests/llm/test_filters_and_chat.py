@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 import corpus_pipeline
 from paddock.llm import chat, urls
 from paddock.llm.decontamination import drop_contaminated, find_contamination
+from paddock.llm.packing import assemble_sequences
 from tests.conftest import data_dir
 
 QUESTION = ("A farmer called Maria sells 12 baskets of apples for 3 dollars each while her neighbour Tom buys 5 baskets, "
@@ -88,6 +89,16 @@ def test_escaped_texts_hold_no_markers_and_can_be_read_back(text):
     assert chat.read_turn(chat.format_turn(text, [{"type": "text", "text": text}], chat.PartVisitor())[0]) == (text, text)
 
 
+@given(st.lists(st.sampled_from([*chat.CONTROLS, "\\", "<", "|", "s>", "a", " "]), max_size=8).map("".join),
+       st.lists(st.integers(0, 60), max_size=4))
+def test_texts_divided_into_parts_hold_no_markers_and_can_be_read_back(text, cuts):
+    cuts = sorted(cuts)
+    parts = [{"type": "text", "text": text[a:b]} for a, b in zip([0, *cuts], [*cuts, None])]
+    formatted = chat.format_turn("user", parts, chat.PartVisitor())[0]
+    assert chat.read_turn(formatted) == ("user", text)
+    assert not any(control in formatted.removeprefix(chat.TURN).removesuffix(chat.END) for control in chat.CONTROLS)
+
+
 def test_parts_become_placeholders(spark):
     """An invented turn with attachments."""
     parts = [("text", "See <|image|>: ", None, None, None, None, None), ("image", None, "a.png", 57, 28, None, None),
@@ -122,3 +133,5 @@ def test_pipeline_stages_keep_columns_and_pack_what_is_left(spark):
     packed = corpus_pipeline.run(spark, folder)
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).where("`sum(length)` > 4096").count() == 0
     assert packed.where("piece = 0").count() > 100
+    sequences = assemble_sequences(packed)
+    assert sequences.where("octet_length(ids) <> 4 * length").count() == 0 < sequences.count()
