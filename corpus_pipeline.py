@@ -29,7 +29,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return packing.pack_documents(docs, word_bpe())
+    return packing.pack_documents(docs, word_bpe(), keep_ids=True)
 
 
 STAGES = [
@@ -42,7 +42,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Runs all stages over ``documents.parquet`` in ``folder``; returns the place of every piece of text."""
+    """Runs all stages over ``documents.parquet`` in ``folder``; returns the token ids and the place of every piece of text.
+
+    ``packing.assemble_sequences`` joins these into sequences.
+    """
     space = Workspace(spark, "corpus")
     docs = documents(spark, folder)
     for n, (name, stage) in enumerate(STAGES):
