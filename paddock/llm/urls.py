@@ -20,23 +20,32 @@ from paddock.llm.sampling import sample_by_class
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-#: A small labelled table to start from: hosts and paths of invented sites.
-BLOCKED_URLS = """
-casino-royal.example/play, big-casino.example/bonus, www.poker-win.example/table/4, free-bets.example/odds, m.sports-bets.example/live
-cheap-pills.example/order, www.pills-online.example/en/12, pharmacy-discount.example/buy, weight-loss-pills.example/offer
-adult-video.example/watch/9, www.adult-chat.example/room, xxx-clips.example/en/7, hot-singles.example/join
-ads-server.example/click, track-ads.example/pixel, ad-track.example/redirect, click-track.example/r/88, banner-ads.example/show
-spam-links.example/a, link-farm.example/list/2, seo-spam.example/en/31, content-farm.example/top10
-free-download-crack.example/get, warez-files.example/full, win-prize.example/claim, easy-money.example/start
+#: What blocked and allowed sites are about; with ``SITES`` this makes a small labelled table to start from.
+BLOCKED_TOPICS = """
+casino poker slots roulette blackjack jackpot bets betting gambling lottery pills viagra pharmacy steroids diet-pills
+porn xxx sex adult escorts singles webcams nude ads ad-server ad-track track-ads click-track banners popups spam
+link-farm content-farm warez cracks keygen torrents prizes giveaway payday quick-loans easy-money get-rich replicas
 """
-ALLOWED_URLS = """
-www.library.example/catalogue/12, blog.gardening.example/en/45, news.example/world/2021, www.university.example/research
-docs.software.example/guide/install, wiki.history.example/en/rome, m.weather.example/today, museum.example/exhibitions/3
-blog.travels.example/fr/77, www.cityhall.example/services, recipes.example/soup/9, shop.books.example/item/301
-m.trains.example/timetable, www.science.example/de/18, forum.photography.example/thread/5, school.example/classes
-www.theatre.example/programme, blog.astronomy.example/es/23, maps.example/route, radio.example/schedule
-www.hospital.example/contact, charity.example/donate, blog.the-writer.example/en/101, m.football.example/results, law.example/en/4
+ALLOWED_TOPICS = """
+news times post herald guardian tribune wiki encyclopedia dictionary library museum university college school academy
+research science physics chemistry biology medicine hospital health clinic weather maps travel trains airport hotel
+recipes cooking garden farming nature birds photography film cinema music soundtrack theatre opera books poetry history
+archive government city council parliament court law police taxes bank insurance charity church sport football tennis
+cycling running chess games puzzles toys kids family parents jobs careers business finance economy market shop store
+clothing shoes furniture cars bikes software docs developer python java database cloud security networks forum community
+blog diary stories essays language english spanish alphabet mathematics statistics astronomy space ocean mountain island
+river roads bridges architecture design art painting drawing crafts energy climate recycling water food coffee tea
+bread fishing sussex threads downloads broadcasting telegraph journal magazine radio television institute federation
+society adult-education clicks-and-mortar trackers-guide
+monde nouvelles ecole recherche sante voyage welt zeitung nachrichten schule forschung reise mundo noticias escuela salud viaje
 """
+#: Where such a site may be found. Each is combined with each topic and start, so none of them speaks for or against a site.
+SITES = """
+{}.com/ {}.org/en/12 {}.net/news/today {}.co.uk/2021/05/post.html the-{}.info/about my{}.net/fr/77 {}-online.org/wiki/rome
+{}world.com/watch/9 best-{}.de/de/index.html big{}.io/play {}-club.example/es/4 free-{}.com/en/5821 super-{}.net/join
+hot-{}-site.com/video/1 {}-shop.net/order cheap-{}.biz/get {}24.org/fr/1175.html grand{}77.com/table {}-x.net/en/1
+"""
+STARTS = ["", "www.", "m.", "blog."]
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -83,11 +92,11 @@ def char_ngrams(host: Column, path: Column, sizes: tuple[int, ...] = (3, 4, 5))
     return reduce(F.concat, marked)
 
 
-def fit_url_classifier(labelled: DataFrame, features: int = 1 << 14, per_label: int = 2000):
+def fit_url_classifier(labelled: DataFrame, features: int = 1 << 16, per_label: int = 2000):
     """Logistic regression from a small table of host, path and verdict (``block`` or ``allow``).
 
-    Of more than about ``per_label`` distinct URLs of a verdict a sample by hash is used. Returns None for an
-    empty table.
+    Of more than about ``per_label`` distinct URLs of a verdict a sample by hash is used. Weights are kept small as they
+    are, not by how rare an n-gram is, so a rare one can't decide alone. Returns None for an empty table.
     """
     urls = labelled.select("host", "path", "verdict").distinct().withColumn("url", F.concat("host", "path"))
     chosen = sample_by_class(urls, "verdict", "url", per_label)
@@ -97,13 +106,13 @@ def fit_url_classifier(labelled: DataFrame, features: int = 1 << 14, per_label:
         return None
     return Pipeline(stages=[
         HashingTF(inputCol="ngrams", outputCol="features", numFeatures=features, binary=True),
-        LogisticRegression(regParam=0.01, maxIter=30)]).fit(rows)
+        LogisticRegression(regParam=0.001, maxIter=30, standardization=False)]).fit(rows)
 
 
 def starter_labels(spark: SparkSession) -> DataFrame:
-    """The small labelled table as host, path and verdict."""
-    rows = [(*url.strip().partition("/"), verdict) for text, verdict in ((BLOCKED_URLS, "block"), (ALLOWED_URLS, "allow"))
-            for url in text.replace("\n", ",").split(",") if url.strip()]
+    """The small labelled table as host, path and verdict: every topic at every kind of site."""
+    rows = [(*f"{start}{site.format(topic)}".partition("/"), verdict) for topics, verdict in ((BLOCKED_TOPICS, "block"), (ALLOWED_TOPICS, "allow"))
+            for topic in topics.split() for site in SITES.split() for start in STARTS]
     return spark.createDataFrame([(host, slash + path, verdict) for host, slash, path, verdict in rows],
                                  "host string, path string, verdict string")
 

@@ -81,6 +81,28 @@ def test_url_verdicts(spark):
     assert "Python" not in found._jdf.queryExecution().toString()
 
 
+def test_verdicts_on_sites_that_the_starter_table_lacks(spark):
+    """Well-known sites, and made-up hosts for the blocked kinds."""
+    allowed = """
+    en.wikipedia.org/wiki/Rome www.nytimes.com/2021/05/04/world/europe/italy.html m.bbc.co.uk/news docs.python.org/3/library/re.html
+    www.theguardian.com/uk stackoverflow.com/questions/11227809 github.com/apache/spark www.lemonde.fr/international arxiv.org/abs/1706.03762
+    developer.mozilla.org/en-US/docs/Web spark.apache.org/docs/latest www.britannica.com/place/Rome www.nasa.gov/missions
+    www.who.int/health-topics elpais.com/internacional www.spiegel.de/politik www.gutenberg.org/ebooks/84 ocw.mit.edu/courses
+    www.amazon.com/dp/0262033844 www.reuters.com/markets www.nature.com/articles/d41586 medium.com/@someone/a-story europa.eu/index_en
+    """.split()
+    blocked = """
+    www.royal-casino-vip.biz/join play.grandpoker77.com/table m.free-bets.example.com/en/5 cheap-pills-shop.net/order
+    www.onlinegambling24.org/bonus hot-porn-tube.com/video/1 xxxclips.net/en meet-singles-now.com/join ads-track.example.com/pixel
+    super-slots.co.uk/spin best-viagra-price.com/buy warez-mirror.net/full casino-win.example.com/en/4033 adult-x.example.net/en/1
+    """.split()
+    pages = spark.createDataFrame([(url, f"https://{url}") for url in allowed + blocked], "page_id string, url string")
+    rules = spark.createDataFrame([], "host string, path string, verdict string")
+    found = {r.page_id: r.verdict for r in urls.judge_urls(pages, rules).collect()}
+    assert {url for url in allowed if found[url] == "block"} == set()
+    caught = sum(found[url] == "block" for url in blocked)
+    assert caught >= 0.9 * len(blocked), {url for url in blocked if found[url] == "allow"}
+
+
 @given(st.lists(st.sampled_from([*chat.CONTROLS, "\\", "<", "[", "s>", "/INST]", "\n", "x", "|"])).map("".join))
 def test_escaped_texts_hold_no_markers_and_can_be_read_back(text):
     """Random control strings, made up for the test."""
