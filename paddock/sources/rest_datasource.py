@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import sys
+import time
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -22,6 +23,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamReader,
     EqualTo,
     GreaterThanOrEqual,
     InputPartition,
@@ -121,6 +123,29 @@ def make_source(fetcher=None, base: str = DEFAULT_BASE) -> type[DataSource]:
             rows = [{n: r.get(n) for n in names} for r in records]
             yield from pa.Table.from_pylist(rows, schema=arrow_schema).to_batches()
 
+    class TimingApiStream(DataSourceStreamReader):
+        """Each trigger asks for the dates from ``from`` to ``until`` again, a month at a time.
+
+        The API may publish a record long after its date, so a date can't be the position up to which all was read.
+        The position is the time of asking. Answers repeat what came before: the reader of the stream adds what it lacks.
+        """
+
+        def __init__(self, options: dict, schema: StructType):
+            self.reader = TimingApiReader(options, schema)
+            self.reader.lo, self.reader.hi = (dt.datetime.fromisoformat(options[name]) for name in ("from", "until"))
+
+        def initialOffset(self) -> dict:
+            return {"asked_at": 0}
+
+        def latestOffset(self) -> dict:
+            return {"asked_at": int(time.time() * 1000)}
+
+        def partitions(self, start: dict, end: dict):
+            return self.reader.partitions()
+
+        def read(self, partition: RequestPartition) -> Iterator[pa.RecordBatch]:
+            return self.reader.read(partition)
+
     class TimingApiSource(DataSource):
         @classmethod
         def name(cls) -> str:
@@ -132,6 +157,9 @@ def make_source(fetcher=None, base: str = DEFAULT_BASE) -> type[DataSource]:
         def reader(self, schema: StructType) -> DataSourceReader:
             return TimingApiReader(self.options, schema)
 
+        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+            return TimingApiStream(self.options, schema)
+
     return TimingApiSource
 
 

@@ -23,9 +23,11 @@ from paddock.landing import ARRIVAL
 from paddock.operators import responses
 from paddock.operators.aggregates import first_per_key, latest_per_key
 from paddock.operators.joins import broadcast_if_small, keyed_join
+from paddock.operators.loads import append_rows, create_table, missing_rows
 from paddock.plans.ingest import LAP_KEY
 from paddock.plans.schemas import LAPS, MEETINGS, RACE_CONTROL
 from paddock.streaming.sinks import BatchPartitions, BatchVersions
+from paddock.workspace import Workspace
 
 _ARRIVAL_FIELDS = [StructField("ingested_at", TimestampType()), StructField("load_seq", LongType())]
 
@@ -130,3 +132,21 @@ def parse_responses_stream(spark: SparkSession, stream: DataFrame, records_root:
 
     _run(stream, handle, checkpoint, "parse_responses")
     return records.read(), failed.read()
+
+
+def follow_race_control(ws: Workspace, since: str, until: str) -> DataFrame:
+    """Stores the race-control messages that the API has published by now and returns all stored ones.
+
+    Reads the ``timing_api`` source as a stream (see :mod:`paddock.sources.rest_datasource`) for dates from ``since``
+    up to ``until``. Its answers overlap, so only the copies of messages that the table lacks are added. That makes a batch
+    harmless that is repeated after a stop, and takes messages that are published late.
+    """
+    create_table(ws, RACE_CONTROL.name, RACE_CONTROL.ddl)
+    stored = ws.table(RACE_CONTROL.name)
+    stream = ws.spark.readStream.format("timing_api").options(endpoint="race_control", until=until, **{"from": since}).load()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append_rows(ws, RACE_CONTROL.name, missing_rows(ws.spark.table(stored), RACE_CONTROL.project(batch)))
+
+    _run(stream, handle, ws.path("_follow_race_control"), "follow_race_control")
+    return ws.spark.table(stored)
