@@ -30,8 +30,16 @@ NUMBERS = frozenset("""
 one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
 nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
 """.split())
+#: Words that are no names though they often begin a sentence, lower case.
+OPENERS = frozenset("""
+a an the this that these those i you he she it we they his her its my our your their who whose what which when where why how
+if in on at by for from of to with without after before during while until since because although though as so
+then thus later next now first finally
+and or but not no yes there here each every all both some any many most few several another other
+is are was were be do does did has have had can could will would should may must let
+suppose assume given find calculate compute determine solve write choose explain
+""".split())
 NUMBER, UNIT, NAME = 1, 2, 3
-CAPITAL, STOP = 4, 8
 FACTORS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(1, 65)], np.uint64)
 BITMAP_BITS = 24
 
@@ -41,14 +49,17 @@ def letters(chunk: str) -> str:
 
 
 def word_code(chunk: str) -> int:
-    """A hash of the word above four bits that say what it can stand for; 0 if it has no letters or digits."""
+    """A hash of the word above two bits that say what it stands for; 0 if it has no letters or digits.
+
+    A capital letter marks a name, at the beginning of a sentence too, where only common openers are excluded.
+    """
     word = letters(chunk)
     if not word:
         return 0
     kind = NUMBER if word in NUMBERS or any(map(str.isdigit, word)) else UNIT if word in UNITS else 0
-    name = CAPITAL if not kind and chunk.lstrip("\"'([")[:1].isupper() and not (len(word) > 1 and chunk.isupper()) else 0
-    stop = STOP if chunk.rstrip("\"')]")[-1:] in {".", "!", "?", ":"} else 0
-    return (xxhash.xxh64_intdigest(word) >> 5 << 4 | kind | name | stop) or 16
+    if not kind and word not in OPENERS and chunk.lstrip("\"'([")[:1].isupper() and not (len(word) > 1 and chunk.isupper()):
+        kind = NAME
+    return (xxhash.xxh64_intdigest(word) >> 3 << 2 | kind) or 4
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -78,13 +89,11 @@ def long_templates(template: np.ndarray, kind: np.ndarray, at: np.ndarray, size:
 def windows(codes: np.ndarray, size: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Hashes of the words and of the templates of every window of ``size`` words, and the kinds of placeholders.
 
-    A capital letter marks a name unless it begins a sentence. A window without placeholders has no template
-    beside its words (0). One that is mostly placeholders says too little, so its templates are longer.
+    A window without placeholders has no template beside its words (0). One that is mostly placeholders says too
+    little, so its templates are longer.
     """
     kind = codes & 3
-    starts = np.concatenate([[True], (codes[:-1] & STOP) > 0])
-    kind = np.where((codes & CAPITAL > 0) & ~starts, NAME, kind)
-    words = (codes >> 4).astype(np.uint64)
+    words = (codes >> 2).astype(np.uint64)
     template = np.where(kind > 0, kind.astype(np.uint64), words)
     n = len(codes) - size + 1
     hashes, plain, slots = np.zeros(n, np.uint64), np.ones(n, np.uint64), np.zeros(n, np.int64)

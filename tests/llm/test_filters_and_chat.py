@@ -55,6 +55,17 @@ def test_questions_full_of_numbers_and_names_are_found_with_other_values(spark):
     assert [(r.doc_id, r.verbatim) for r in find_contamination(docs, items).collect()] == [(1, False)]
 
 
+def test_names_that_begin_sentences_can_change(spark):
+    """Invented questions."""
+    question = "Maria bought 12 pens at school. Maria gave 5 pens away. Later she found 3 more. How many pens does Maria have?"
+    changed = question.replace("Maria", "Elena").replace("12", "40")
+    texts = [changed, "so they asked " + changed, changed.replace("Elena gave", "Boris gave").replace("does Elena", "does Igor"),
+             "The teacher bought new pens at school. He gave old pens away. Later she found some more. How many pens do pupils have?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(100, question)], "item_id long, text string")
+    assert {(r.doc_id, r.verbatim) for r in find_contamination(docs, items).collect()} == {(0, False), (1, False)}
+
+
 def test_short_questions_are_found_word_for_word(spark):
     """Invented questions."""
     docs = spark.createDataFrame([(1, "Who painted the ceiling?"), (2, "They asked: who painted the ceiling? Nobody knew, and so it went on."),
