@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.components import connected_components, deal_pairs, least_reachable, own_pairs
+from paddock.llm.components import deal_pairs, least_reachable, own_pairs
+from paddock.operators.components import connected_components
 from paddock.workspace import ensure_checkpoint_dir
 
 LINES = 32
