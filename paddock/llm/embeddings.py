@@ -42,12 +42,21 @@ def collision_rule(similarity: float, recall: float, lines: int = LINES) -> tupl
 
 
 def collisions(lines: np.ndarray, half_width: float) -> np.ndarray:
-    """How often each two rows lie in each other's window, over all lines (columns)."""
+    """How often each two rows lie in each other's window, over all lines (columns).
+
+    Each line is sorted, so the rows in a window follow one another. The upper half of every window is counted; the lower
+    half holds the same pairs the other way round.
+    """
     n = len(lines)
-    counts = np.zeros((n, n), np.uint8)
+    counts = np.zeros(n * n, np.uint8)
     for line in lines.T:
-        counts += np.abs(line[:, None] - line[None, :]) <= half_width
-    return counts
+        order = np.argsort(line)
+        after = np.arange(1, n + 1)
+        within = np.searchsorted(line[order], line[order] + half_width, "right") - after
+        place = np.arange(within.sum()) + np.repeat(after - np.cumsum(within) + within, within)
+        counts[np.repeat(order * n, within) + order[place]] += 1  # no pair comes twice on a line
+    counts = counts.reshape(n, n)
+    return counts + counts.T
 
 
 def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.9, recall: float = 0.995, bucket: int = 512,

@@ -6,8 +6,8 @@ import numpy as np
 import xxhash
 
 from paddock.llm import simhash
+from paddock.llm.embeddings import collisions, near_duplicate_vectors
 from paddock.operators.components import connected_components
-from paddock.llm.embeddings import near_duplicate_vectors
 
 
 def components(ids, linked):
@@ -96,3 +96,12 @@ def test_vectors_equal_a_comparison_of_all_pairs(spark):
     exact = components(range(len(vectors)), links)
     assert sum(found[i].component_id == exact[i] for i in found) >= 0.97 * len(found)
     assert near_duplicate_vectors(rows.limit(0)).count() == 0
+
+
+def test_collisions_in_sorted_windows_equal_all_distances():
+    """Whole numbers, so that many rows tie or lie on the edge of a window."""
+    for rows in (0, 1, 2, 60):
+        lines = np.random.default_rng(rows).integers(0, 25, (rows, 9)).astype(np.float32)
+        near = (np.abs(lines[:, None] - lines[None]) <= 3).sum(axis=2)
+        np.fill_diagonal(near, 0)
+        assert (collisions(lines, 3) == near).all()
