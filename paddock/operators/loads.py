@@ -15,7 +15,7 @@ job leaves the previous table in place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,17 +64,19 @@ def missing_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
     return lacking.select(*cols, F.explode(F.sequence(F.lit(1), "_copies"))).select(*cols)
 
 
-def replace_table(ws: Workspace, table: str, df: DataFrame) -> DataFrame:
+def replace_table(ws: Workspace, table: str, df: DataFrame, layout: Mapping[str, str] | None = None) -> DataFrame:
     """Store ``df`` as the table's full content, atomically for readers.
 
     The rows are written to a new folder first; only after that write commits is the catalog
     entry pointed at it. A failure part-way leaves the old content in place, and ``df`` may read
-    the table it replaces. Other columns or types than before replace the old ones.
+    the table it replaces. Other columns or types than before replace the old ones. ``layout`` holds Parquet settings
+    for these files and, if the table is new, for rows appended later.
     """
+    layout = layout or {}
     spark = ws.spark
     name = ws.table(table)
     location = ws.new_location(table)
-    df.write.mode("errorifexists").parquet(location)
+    df.write.mode("errorifexists").options(**layout).parquet(location)
     columns = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     exists = table_exists(spark, name)
     if exists and columns != [(f.name, f.dataType.simpleString()) for f in spark.table(name).schema.fields]:
@@ -85,7 +87,8 @@ def replace_table(ws: Workspace, table: str, df: DataFrame) -> DataFrame:
         spark.catalog.refreshTable(name)
     else:
         ddl = ", ".join(f"`{column}` {kind}" for column, kind in columns)
-        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{location}'")
+        options = ", ".join(f"'{k}' = '{v}'" for k, v in layout.items())
+        spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet {f'OPTIONS ({options})' if options else ''} LOCATION '{location}'")
     return spark.table(name)
 
 

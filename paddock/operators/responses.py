@@ -93,15 +93,18 @@ def typed_records(responses: DataFrame, endpoint: str, schema: StructType,
     Accepted bodies are parsed straight into the declared types (a streaming JSON parse), which is
     several times faster than reading each field out of a VARIANT. If an element is no object, that parse
     gives nothing and the elements are parsed one by one. Such an element gives a row without values, or no row if
-    ``objects_only``. ``keep`` names response columns carried to every record (the request id first).
+    ``objects_only``. ``keep`` names response columns carried to every record (the request id first). Of answers
+    stored in parts, ``first_record`` tells where a part begins, and ``pos`` counts on from there.
     """
     g = gate(responses.where(F.col("endpoint") == endpoint)).where(F.col("accepted"))
     parsed = StructType([StructField(f.name, _as_text(f.dataType)) for f in schema.fields])
     each = F.transform(F.from_json("body", "array<string>"), lambda e: F.when(e.startswith("{"), F.from_json(e, parsed)))
-    ex = g.select(*keep, F.posexplode(F.coalesce(F.from_json("body", ArrayType(parsed)), each)).alias("pos", "_r"))
+    first = F.col("first_record") if "first_record" in responses.columns else F.lit(0)
+    ex = g.select(*keep, first.alias("_first"),
+                  F.posexplode(F.coalesce(F.from_json("body", ArrayType(parsed)), each)).alias("pos", "_r"))
     if objects_only:
         ex = ex.where(F.col("_r").isNotNull())
-    return ex.select(*keep, F.col("pos").cast("int").alias("pos"),
+    return ex.select(*keep, (F.col("_first") + F.col("pos")).cast("int").alias("pos"),
                      *[_whole_numbers(F.col("_r")[f.name], f.dataType).alias(f.name) for f in schema.fields])
 
 
