@@ -4,7 +4,7 @@ The requests are a Spark plan of their own: one ``meetings`` and one ``sessions`
 season; then, from the loaded sessions, one ``drivers``, ``laps`` and ``weather`` request per
 session; and ``race_control`` paged by calendar month over each season, so no answer holds a whole
 season. Requests are fetched on the executors (bounded concurrency, timeouts, retries and pauses
-come from the fetcher), the answers are stored once, each endpoint's records are parsed once into
+come from the fetcher), the answers are stored once, long ones in parts, each endpoint's records are parsed once into
 a stored table, and each table is loaded from those with its load mode, parents first. Nothing is collected to the driver.
 """
 
@@ -58,11 +58,11 @@ def monthly_requests(seasons: DataFrame, base: str, endpoint: str) -> DataFrame:
 def fetch_and_store(ws: Workspace, name: str, requests: DataFrame, fetcher, partitions: int | None) -> DataFrame:
     """Fetch ``requests`` on the executors, append the answers to ``name`` and return those of this call."""
     call = uuid.uuid4().hex
-    fetched = rest.fetch_responses(requests, fetcher, partitions, keep="endpoint").withColumn("fetch_call", F.lit(call))
+    fetched = rest.fetch_in_parts(requests, fetcher, partitions, keep="endpoint").withColumn("fetch_call", F.lit(call))
     if table_exists(ws.spark, ws.table(name)):
         stored = append_rows(ws, name, fetched)
     else:
-        stored = replace_table(ws, name, fetched)
+        stored = replace_table(ws, name, fetched, rest.ANSWER_LAYOUT)
     return stored.where(F.col("fetch_call") == call).drop("fetch_call")
 
 

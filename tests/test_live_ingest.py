@@ -69,3 +69,21 @@ def test_live_ingest_loads_every_table_parents_first(spark):
     assert months == 12
     start = spark.table(ws.table("meetings")).first()["start_date"]
     assert str(start) == "2024-03-01 12:00:00"
+
+
+class LongSession(MemoryApi):
+    """Session 10 has so many laps that their answer is stored in parts; each lap comes twice, first with its right time."""
+
+    def _answer(self, url):
+        if "laps" in url and "session_key=10" in url:
+            laps = [{"session_key": 10, "driver_number": 7, "lap_number": n, "lap_duration": d} for d in (90.0, 1.0) for n in range(3000)]
+            return 200, json.dumps(laps)
+        return super()._answer(url)
+
+
+def test_first_laps_win_across_the_parts_of_an_answer(spark):
+    ws = Workspace(spark, "live_long")
+    live_ingest(spark, [2024], LongSession(), "https://api.test/", ws)
+    assert spark.table(ws.table("responses")).where("url LIKE '%laps?session_key=10'").count() > 1
+    laps = spark.table(ws.table("laps"))
+    assert laps.count() == 3000 and laps.where("lap_duration = 90").count() == 3000
