@@ -72,6 +72,27 @@ def keyed_join(
     return left.join(keys, cond, how)
 
 
+#: Most bitmaps of 4 KB sent to every executor, together 64 MB.
+BITMAPS_MAX = 16_384
+
+
+def numbered_join(left: DataFrame, right_keys: DataFrame, on: str, how: str) -> DataFrame:
+    """Semi or anti join on a whole number that counts up, such as that of a load run.
+
+    The keys go to every executor as bitmaps, each for 32,768 numbers in a row, so ``left`` isn't shuffled however many
+    million keys there are. Numbers scattered too widely for that are joined as other keys.
+    """
+    maps = right_keys.where(F.col(on).isNotNull()).groupBy(F.bitmap_bucket_number(on).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(on)).alias("_bits"))
+    if maps.limit(BITMAPS_MAX + 1).count() > BITMAPS_MAX:
+        return keyed_join(left, right_keys, on, how)
+    place = F.bitmap_bit_position(on)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    known = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    tagged = left.join(F.broadcast(maps), F.bitmap_bucket_number(left[on]) == F.col("_bucket"), "left")
+    return tagged.where(known if how == "left_semi" else ~known).select(*left.columns)
+
+
 def anti_join_new_keys(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None,
                        null_safe: bool = False) -> DataFrame:
     """Left rows whose key has no equal on the right. With plain equality a NULL key is kept."""

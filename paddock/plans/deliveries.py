@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.landing import read_landed
-from paddock.operators.joins import broadcast_if_small, keyed_join
+from paddock.operators.joins import broadcast_if_small, numbered_join
 from paddock.operators.loads import append_rows, create_table, replace_table, table_exists
 from paddock.plans.schemas import DRIVERS, LAPS, RACE_CONTROL, TableSpec
 from paddock.workspace import Workspace
@@ -23,7 +23,7 @@ def add_new_runs(ws: Workspace, table: str, rows: DataFrame) -> None:
     if not table_exists(ws.spark, ws.table(table)):
         replace_table(ws, table, rows)
         return
-    append_rows(ws, table, keyed_join(rows, ws.spark.table(ws.table(table)), "load_seq", "left_anti"))
+    append_rows(ws, table, numbered_join(rows, ws.spark.table(ws.table(table)), "load_seq", "left_anti"))
 
 
 def publish_runs(ws: Workspace, spec: TableSpec, checked: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def publish_runs(ws: Workspace, spec: TableSpec, checked: DataFrame) -> DataFram
     runs = replace_table(ws, f"{spec.name}_runs", checked.groupBy("load_seq").agg(
         F.count("*").alias("row_count"), F.count_if("broken").alias("violations")))
     passed = runs.where("violations = 0")
-    add_new_runs(ws, spec.name, spec.project(keyed_join(checked, passed, "load_seq", "left_semi"), keep=("load_seq",)))
-    add_new_runs(ws, f"{spec.name}_held", keyed_join(checked, passed, "load_seq", "left_anti").drop("broken"))
+    add_new_runs(ws, spec.name, spec.project(numbered_join(checked, passed, "load_seq", "left_semi"), keep=("load_seq",)))
+    add_new_runs(ws, f"{spec.name}_held", numbered_join(checked, passed, "load_seq", "left_anti").drop("broken"))
     return runs.select(F.lit(spec.name).alias("table_name"), "load_seq", "row_count", "violations",
                        (F.col("violations") == 0).alias("published"))
 
@@ -81,7 +81,7 @@ class DriverList:
 
     def set_runs(self, runs: DataFrame, rows: DataFrame) -> None:
         """Makes ``rows`` all that the list holds of the given runs, by appending the difference."""
-        held = keyed_join(self.changes(), runs, "load_seq", "left_semi").withColumn("copies", -F.col("copies"))
+        held = numbered_join(self.changes(), runs, "load_seq", "left_semi").withColumn("copies", -F.col("copies"))
         both = rows.withColumn("copies", F.lit(1).cast("bigint")).unionByName(held)
         change = both.groupBy(*DRIVERS.column_names, "load_seq").agg(F.sum("copies").alias("copies"))
         append_rows(self.ws, "driver_changes", change.where("copies <> 0"))
@@ -125,7 +125,7 @@ SKETCH_K = 800
 def summarize_laps(ws: Workspace, laps: DataFrame) -> DataFrame:
     """Stores a summary of each new load run by month: its rows, timed laps and a sketch of their times."""
     create_table(ws, "lap_summaries", "load_seq BIGINT, month DATE, row_count BIGINT, timed_count BIGINT, times BINARY")
-    new = keyed_join(laps, ws.spark.table(ws.table("lap_summaries")), "load_seq", "left_anti")
+    new = numbered_join(laps, ws.spark.table(ws.table("lap_summaries")), "load_seq", "left_anti")
     month = F.trunc(F.to_date(F.to_utc_timestamp("ingested_at", F.current_timezone())), "month")
     return append_rows(ws, "lap_summaries", new.groupBy("load_seq", month.alias("month")).agg(
         F.count("*").alias("row_count"), F.count("lap_duration").alias("timed_count"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators.joins import keyed_join, numbered_join
 from paddock.plans import deliveries
 from paddock.workspace import Workspace
 from tests.conftest import data_dir, duck, duck_rows, spark_rows
@@ -63,3 +64,15 @@ def test_monthly_lap_times_are_near_the_exact_quantiles(spark, folder):
         assert not times or all(within(value, times, q) for value, q in ((r.p10, .1), (r.p50, .5), (r.p90, .9)))
         assert not earlier or within(r.earlier_p50, earlier, .5)
         earlier += times or []
+
+
+def test_rows_stay_in_place_however_many_runs_there_are(spark):
+    runs = spark.range(0, 3_000_000, 2).withColumnRenamed("id", "load_seq")
+    rows = spark.createDataFrame([(n,) for n in (None, -3, 0, 1, 2, 2, 32768, 32769, 65536, 2_999_998, 3_000_000)], "load_seq long")
+    for how in ("left_semi", "left_anti"):
+        found = numbered_join(rows, runs, "load_seq", how)
+        assert spark_rows(found) == spark_rows(keyed_join(rows, runs, "load_seq", how))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    scattered = spark.range(20_000).selectExpr("id * 1000003 AS load_seq")
+    assert numbered_join(scattered.limit(9), scattered, "load_seq", "left_semi").count() == 9
