@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType
 
 from paddock.landing import utc_instant
 from paddock.operators.joins import broadcast_if_small, keyed_join
@@ -55,11 +56,27 @@ def orphan_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all values of a row: equal for rows that are equal in every column, NULLs included."""
+    def plain(c: Column, kind: DataType) -> Column:
+        if isinstance(kind, ArrayType) and isinstance(kind.elementType, (ArrayType, DoubleType, FloatType)):
+            return F.transform(c, lambda v: plain(v, kind.elementType))
+        return c + F.lit(0.0) if isinstance(kind, (DoubleType, FloatType)) else c  # -0.0 equals 0.0
+
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS XXX",
+             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    values = [plain(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), exact), 256))
+
+
 def duplicate_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: total rows, distinct rows, copies of an earlier identical row, repeated groups."""
+    """Per table: total rows, distinct rows, copies of an earlier identical row, repeated groups.
+
+    Rows are grouped by their digests, so no task holds or sends the rows themselves.
+    """
     parts = []
     for name, df in tables.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = df.groupBy(row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             groups.agg(
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
