@@ -23,19 +23,19 @@ REASONS = ("no_response", "http_status", "not_array", "malformed")
 def gate(responses: DataFrame) -> DataFrame:
     """Adds ``n_records`` (NULL unless the body is an array), ``accepted`` and ``reason`` to every response.
 
-    Elements are counted while the text is read, so a body of any length passes; only a body that is no
-    array is parsed to tell an error object from cut-off text. The counting stops where the first array ends. So
-    the body is also read as the first of two elements, which it is only if nothing follows that array.
+    Text is read as the first of two elements of an array, which it is only if it is whole and nothing follows it. So a
+    body of any length passes, in one reading; only a body that is no array is parsed to tell an error object from
+    cut-off text.
     """
     whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
+    begun = F.ltrim(F.col("body"), F.lit(" \t\r\n")).startswith("[")
     parsed = responses.withColumn("n_records", F.when((F.col("status") == 200) & whole, F.json_array_length("body")))
-    no_array = F.col("n_records").isNull()
-    begun = F.regexp_replace(F.substring("body", 1, 200), r"^\s+", "").startswith("[")
     reason = (
         F.when(F.col("status").isNull(), F.lit("no_response"))
         .when(F.col("status") != 200, F.lit("http_status"))
-        .when(no_array & (begun | parse_body("body").isNull()), F.lit("malformed"))
-        .when(no_array, F.lit("not_array"))
+        .when(begun & whole, F.lit(None))
+        .when(begun | parse_body("body").isNull(), F.lit("malformed"))
+        .otherwise(F.lit("not_array"))
     )
     return parsed.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
 
@@ -91,21 +91,26 @@ def typed_records(responses: DataFrame, endpoint: str, schema: StructType,
     """Records of one endpoint typed by ``schema``; absent or null fields give NULL.
 
     Accepted bodies are parsed straight into the declared types (a streaming JSON parse), which is
-    several times faster than reading each field out of a VARIANT. If an element is no object, that parse
+    several times faster than reading each field out of a VARIANT. If a value has another form, such as ``7.0`` for a whole
+    number, the body's numbers are read as text first. If an element is no object, that parse
     gives nothing and the elements are parsed one by one. Such an element gives a row without values, or no row if
     ``objects_only``. ``keep`` names response columns carried to every record (the request id first). Of answers
     stored in parts, ``first_record`` tells where a part begins, and ``pos`` counts on from there.
     """
     g = gate(responses.where(F.col("endpoint") == endpoint)).where(F.col("accepted"))
+    declared = StructType([StructField("records", ArrayType(schema)), StructField("misfit", StringType())])
+    fitting = F.from_json(F.concat(F.lit('{"records":'), "body", F.lit("}")), declared, {"columnNameOfCorruptRecord": "misfit"})
     parsed = StructType([StructField(f.name, _as_text(f.dataType)) for f in schema.fields])
     each = F.transform(F.from_json("body", "array<string>"), lambda e: F.when(e.startswith("{"), F.from_json(e, parsed)))
+    as_text = F.transform(F.coalesce(F.from_json("body", ArrayType(parsed)), each), lambda r: F.when(r.isNotNull(), F.struct(
+        *[_whole_numbers(r[f.name], f.dataType).alias(f.name) for f in schema.fields])))
     first = F.col("first_record") if "first_record" in responses.columns else F.lit(0)
-    ex = g.select(*keep, first.alias("_first"),
-                  F.posexplode(F.coalesce(F.from_json("body", ArrayType(parsed)), each)).alias("pos", "_r"))
+    records = F.when(F.col("_fitting.misfit").isNull(), F.col("_fitting.records")).otherwise(as_text)
+    ex = g.withColumn("_fitting", fitting).select(*keep, first.alias("_first"), F.posexplode(records).alias("pos", "_r"))
     if objects_only:
         ex = ex.where(F.col("_r").isNotNull())
     return ex.select(*keep, (F.col("_first") + F.col("pos")).cast("int").alias("pos"),
-                     *[_whole_numbers(F.col("_r")[f.name], f.dataType).alias(f.name) for f in schema.fields])
+                     *[F.col("_r")[f.name].alias(f.name) for f in schema.fields])
 
 
 def nth_record(responses: DataFrame, n: int = 0) -> DataFrame:

@@ -66,8 +66,8 @@ def fetch_laps(ws: Workspace, sessions: DataFrame, drivers: DataFrame, fetcher=N
     wanted = plan.where("row_count IS NULL OR row_count > 0").join(listed, "session_key")
     answers = fetch_and_store(ws, "lap_responses", lap_requests(wanted, base, F.lit(at_once)), fetcher, partitions)
     keys = ["session_key", "driver_number"]
-    failed = responses.gate(answers).where("NOT accepted").select(
-        *[responses.param_value("url", key).cast("bigint").alias(key) for key in keys])
+    failed = replace_table(ws, "failed_lap_requests", responses.gate(answers).where("NOT accepted").select(
+        *[responses.param_value("url", key).cast("bigint").alias(key) for key in keys]))
     by_driver = replace_table(ws, "laps_by_driver", lap_rows(answers).join(failed, keys, "left_anti"))
 
     totals = lambda laps, name: laps.groupBy("session_key").agg(F.count("*").alias(name))

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+from paddock.operators.responses import gate, typed_records
 from paddock.plans import jobs
 from tests.conftest import data_dir
 
@@ -43,3 +47,20 @@ def test_reports_read_key_columns_only(spark):
     plan = _scan_lines(jobs.orphan_report(spark, data_dir("sf0.001")))
     scans = _scanned_columns(plan, "laps")
     assert scans and all(cols == ["session_key"] for cols in scans)
+
+
+def test_accepting_an_answer_reads_its_text_once(spark):
+    answers = spark.range(2).select(F.lit(200).alias("status"), F.concat(F.lit("["), "id", F.lit("]")).alias("body"))
+    accepted = gate(answers).where("accepted").select("body")
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lengthOfJsonArray") == 1 and accepted.count() == 2
+
+
+def test_whole_numbers_in_other_forms_are_kept(spark):
+    bodies = ['[{"n": 7, "all": [1, null]}, null]', '[{"n": 7.0, "all": [1.0, "2"]}, {"n": 7.5, "x": 1}]', '[{"n": "8"}, 3]']
+    answers = spark.createDataFrame([(i, "laps", 200, b) for i, b in enumerate(bodies)],
+                                    "request_seq long, endpoint string, status long, body string")
+    schema = StructType([StructField("n", LongType()), StructField("all", ArrayType(LongType()))])
+    rows = typed_records(answers, "laps", schema)
+    assert sorted(map(tuple, rows.collect()), key=lambda r: r[:2]) == [
+        (0, 0, 7, [1, None]), (0, 1, None, None), (1, 0, 7, [1, 2]), (1, 1, None, None), (2, 0, 8, None), (2, 1, None, None)]
